@@ -21,5 +21,6 @@ def local_session(app: str = "tessera", cores: str = "*", shuffle_partitions: in
     b = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
-    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config("spark.ui.enabled", "false")
+    b = (b.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false"))
     return b.getOrCreate()
