@@ -744,7 +744,11 @@ def close_lines(t: CloseInputs, params: CloseParams) -> DataFrame:
         charge_reimbursement(t, params, taxes),
         charge_reversal(t, params, taxes, forms),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    # every part is laid out by finish() in the same column order, so a
+    # positional union is exact and avoids re-resolving names at every step
+    names = [n for n, _ in CHARGE_COLUMNS]
+    assert all(p.columns == names for p in parts)
+    return reduce(DataFrame.union, parts)
 
 
 def fill_defaults(df: DataFrame) -> DataFrame:
