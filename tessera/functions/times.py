@@ -28,6 +28,16 @@ def parse_dmy_hms(c: Column | str) -> Column:
     return F.when(ok, ts)
 
 
+_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+
+
+def parse_dmy(c: Column | str) -> Column:
+    """Read ``d/M/yyyy`` text as a date; anything else, impossible dates included, is NULL."""
+    s = _c(c)
+    d, m, y = (F.regexp_extract(s, _DMY, i).cast("int") for i in range(1, 4))
+    return F.when(s.rlike(_DMY), F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
+
+
 def wall_clock(c: Column | str) -> Column:
     """Read ISO 8601 text as local wall-clock time, dropping any offset unconverted."""
     return _c(c).try_cast("timestamp_ntz")

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.defaults import fill_defaults
 from ..functions.money import EXACT, MONEY, RATE, cents, percent_of, times, zero_money, zero_rate
 from ..functions.text import (
     LIVE_ORDER_STATUSES,
@@ -751,20 +752,6 @@ def close_lines(t: CloseInputs, params: CloseParams) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def fill_defaults(df: DataFrame) -> DataFrame:
-    """NULL numbers become 0 and NULL text ''; timestamps stay NULL. Types are kept."""
-    out = []
-    for f in df.schema.fields:
-        tn = f.dataType.typeName()
-        if tn in ("decimal", "long", "integer", "double", "float", "short"):
-            out.append(F.coalesce(F.col(f.name), F.lit(0).cast(f.dataType)).alias(f.name))
-        elif tn == "string":
-            out.append(F.coalesce(F.col(f.name), F.lit("")).alias(f.name))
-        else:
-            out.append(F.col(f.name))
-    return df.select(*out)
-
-
 def monthly_close(t: CloseInputs, params: CloseParams) -> DataFrame:
     """The 22-column close for all branches and periods, default-filled."""
     return fill_defaults(close_lines(t, params))
