@@ -52,3 +52,10 @@ def ledger_conservation_check(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return L.receipt_hierarchy(Tables(spark, root).stock_moves)
+
+
+def receipt_average_cost(spark: SparkSession, root: str) -> DataFrame:
+    """ERP receipts with their product's as-of average cost (highest-ordem cost row on or before the movement)."""
+    from ..operators import costs as C
+    moves, branches = _t(spark, root)
+    return C.as_of_cost(L.erp_receipts(moves, branches), C.average_cost_history(moves))
