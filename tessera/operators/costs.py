@@ -34,10 +34,14 @@ def average_cost_history(moves: DataFrame) -> DataFrame:
 def as_of_cost(facts: DataFrame, history: DataFrame, key: str = "codproduto", ts: str = "data_movimento") -> DataFrame:
     """Attach to each fact the cost row of its key with the highest ``ordem`` dated on or before ``ts``.
 
-    Both sides are unioned and swept once per key in time order, history
-    rows before facts at equal times; a running ``max_by(cost, ordem)``
-    carries the answer, so no pairs of facts and history rows are formed.
-    The cost is rounded half-even to two places; no match gives 0.
+    Both sides are unioned and swept in time order, history rows before
+    facts at equal times, carrying a running ``max_by(cost, ordem)``, so no
+    pairs of facts and history rows are formed.  The sweep has two levels
+    so that a product with a large share of the rows is not one sorted task:
+    each (product, hour) bucket is swept on its own, and the best cost row
+    of all earlier buckets comes from a running maximum over one aggregate
+    row per bucket.  The cost is rounded half-even to two places; no match
+    gives 0.
     """
     f = facts.select(
         F.col(key).alias("_k"), F.col(ts).alias("_t"), F.lit(1).alias("_side"),
@@ -48,9 +52,20 @@ def as_of_cost(facts: DataFrame, history: DataFrame, key: str = "codproduto", ts
         F.col(key).alias("_k"), F.col("data_custo").alias("_t"), F.lit(0).alias("_side"),
         "ordem", "custo_medio", F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"),
     )
-    w = (Window.partitionBy("_k").orderBy(F.col("_t").asc_nulls_last(), "_side", "ordem")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = f.unionByName(h).withColumn("_cost", F.max_by("custo_medio", "ordem").over(w))
-    out = swept.filter(F.col("_side") == 1)
-    cost = F.when(F.col("_t").isNull(), F.lit(None)).otherwise(F.col("_cost"))
-    return out.select("_fact.*", F.bround(F.coalesce(cost, F.lit(0.0)), 2).alias("custo_medio"))
+    row = F.struct(F.col("ordem").alias("o"), F.col("custo_medio").alias("c"))
+    u = f.unionByName(h).withColumn("_bucket", F.date_trunc("HOUR", "_t").cast("timestamp_ntz"))
+
+    inside = (Window.partitionBy("_k", "_bucket").orderBy(F.col("_t"), "_side", "ordem")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    u = u.withColumn("_in", F.max_by(row, "ordem").over(inside))
+
+    buckets = u.groupBy("_k", "_bucket").agg(F.max_by(row, "ordem").alias("_bb"))
+    earlier = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select("_k", "_bucket", F.max_by("_bb", "_bb.o").over(earlier).alias("_before"))
+
+    j = u.filter(F.col("_side") == 1).join(buckets, ["_k", "_bucket"], "left")
+    best = (F.when(F.col("_in.o").isNull(), F.col("_before"))
+            .when(F.col("_before.o").isNull() | (F.col("_in.o") > F.col("_before.o")), F.col("_in"))
+            .otherwise(F.col("_before")))
+    cost = F.when(F.col("_t").isNull(), F.lit(None)).otherwise(best.getField("c"))
+    return j.select("_fact.*", F.bround(F.coalesce(cost, F.lit(0.0)), 2).alias("custo_medio"))
