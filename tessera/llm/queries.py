@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .backoff import backoff_scores
 from .language import identify_language, learn_profiles
 from .mixing import mix_documents
 from .quality_rules import quality_verdicts
 from .repeats import remove_repeats
+from .segmentation import decode_segmentations, sample_segmentations
 from .simhash import simhash_groups
 from .storage import shared_path
 from .url_rules import judge_urls
@@ -30,6 +34,13 @@ AS rules(host, path, verdict)
 # Powers of the token counts that set the mix: rare languages and sources gain most.
 MIX = {"source": 0.7, "topic": 0.8, "lang": 0.6}
 
+# The vocabulary below TOKENIZER_DIR that documents are segmented with.
+VOCABULARY = "piece_bpe_32k.model"
+
+
+def vocabulary_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
@@ -79,3 +90,15 @@ def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cleaned.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                           F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document, with a digest of the text that their ids decode to."""
+    encoded = sample_segmentations(read_table(spark, sf_dir, "documents"), vocabulary_path(), samples=2)
+    decoded = decode_segmentations(encoded, vocabulary_path())
+    return decoded.select("doc_id", "sample", "ids", "log_prob", "log_inclusion", F.md5("text").alias("text_md5"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document under trigram counts of the whole corpus."""
+    return backoff_scores(read_table(spark, sf_dir, "documents"), order=3)

@@ -91,27 +91,27 @@ def repeated_spans(docs: DataFrame, length: int = 400, chunk: int = 1 << 20, buc
             for rows in np.array_split(np.arange(len(batch)), -(-len(batch) // 500)):
                 part = batch.iloc[rows]
                 found = pd.DataFrame(_segments(part["bytes"].tolist(), length, powers, chunk),
-                                     columns=["row", "start", "n", "anchor", "content", "loops"])
-                ids = part[["doc_id", "text_key"]].iloc[found.pop("row").astype(int)].reset_index(drop=True)
+                                     columns=["text", "start", "n", "anchor", "content", "loops"])
+                ids = part[["row", "text_key"]].iloc[found.pop("text").astype(int)].reset_index(drop=True)
                 yield pd.concat([ids, found], axis=1)
 
     key = ["anchor", "content", "n"]
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("bytes")).filter(
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("binary").alias("bytes")).filter(
         F.octet_length("bytes") >= length).withColumn("text_key", F.unhex(F.md5("bytes")))
-    runs = written(texts.select("doc_id", "text_key", "bytes").mapInPandas(
-        cut, "doc_id long, text_key binary, start long, n long, anchor long, content long, loops boolean"), "runs")
+    runs = written(texts.select("row", "text_key", "bytes").mapInPandas(
+        cut, "row long, text_key binary, start long, n long, anchor long, content long, loops boolean"), "runs")
     shared = runs.groupBy("anchor").agg(F.count("*").alias("times"), F.max("loops").alias("loop"))
     runs = written(runs.drop("loops").join(shared.filter("times > 1 or loop").select("anchor"), "anchor"), "shared-runs")
     classes = written(runs.groupBy(*key).agg(F.count("*").alias("copies"),
-                                             F.min(F.struct("text_key", "doc_id", "start")).alias("first")), "classes")
+                                             F.min(F.struct("text_key", "row", "start")).alias("first")), "classes")
     total = classes.agg(F.sum(F.col("n") + length)).first()[0] or 0
     buckets = max(1, -(-total // bucket))
 
-    wanted = classes.groupBy("first.text_key", F.col("first.doc_id").alias("id")).agg(
+    wanted = classes.groupBy("first.text_key", "first.row").agg(
         F.collect_list(F.struct(F.col("first.start").alias("start"), *key, "copies")).alias("wanted"))
     taken = F.transform("wanted", lambda w: F.struct(*(w[k].alias(k) for k in (*key, "copies")), F.substr(
         F.col("bytes"), (w["start"] + 1).cast("int"), (w["n"] + length - 1).cast("int")).alias("bytes")))
-    pieces = (texts.join(wanted, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("id")))
+    pieces = (texts.join(wanted, ["text_key", "row"])
               .select(F.inline(taken)).withColumn("bucket", F.pmod("anchor", F.lit(buckets))))
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from .components import connected_components
+from .storage import written
 
 # Generator polynomial of the binary Golay code of length 23: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
 GENERATOR = 0b101011100011
@@ -106,6 +107,20 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     return stored.join(probes, (stored.key == probes.key) & close).select("a", "b").distinct()
 
 
+def fingerprint_groups(rows: DataFrame) -> DataFrame:
+    """Groups of the fingerprints in ``rows(doc_id, fp)``: one row for each distinct ``fp``.
+
+    ``component_id`` is the smallest ``doc_id`` of the group, and ``first`` marks the one fingerprint that stands for it.
+    """
+    classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    groups = connected_components(near_fingerprints(classes))
+    labelled = classes.join(groups, classes.fp == groups.node, "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min_by(
+        "fp", F.struct(F.col("first_id").isNull(), "first_id", "fp")).alias("first_fp"))
+    return labelled.join(smallest, "component").select("fp", "component_id", (F.col("fp") == F.col("first_fp")).alias("first"))
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Return ``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -116,10 +131,14 @@ def simhash_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     search, so a group of copies costs one row.
     """
     rows = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")).checkpoint()
-    classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected_components(near_fingerprints(classes))
-    labelled = classes.join(groups, classes.fp == groups.node, "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (rows.join(labelled.join(smallest, "component").select("fp", "component_id"), "fp")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+    return rows.join(fingerprint_groups(rows), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each group that :func:`simhash_groups` finds, all columns kept."""
+    marked = written(docs.select(F.struct(*docs.columns).alias("doc"), fingerprint(F.col("text"), shingle).alias("fp")), "marked")
+    groups = fingerprint_groups(marked.select("doc.doc_id", "fp"))
+    first = marked.join(groups.filter("first").select("fp"), "fp")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "doc.text")
+    return first.groupBy("fp").agg(F.min_by("doc", order).alias("doc")).select("doc.*")

@@ -56,7 +56,7 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, size, records = None, 0, 0
         for batch in batches:
-            for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
+            for row in batch.itertuples(index=False):
                 if out is None:
                     store, base = FileSystem.from_uri(folder)
                     name = f"pages-{uuid.uuid4()}.warc.gz"
@@ -74,7 +74,8 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
     newest = pages.select(F.sha1(F.coalesce(F.col("html").cast("binary"), F.lit(b""))).alias("digest"), "page_id")
     newest = newest.groupBy("digest").agg(F.max("page_id").alias("newest"))
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("newest")), F.col("newest"))
-    return (rows.join(newest, "digest").select(F.col("page_id"), "url", "payload", "digest", refers.alias("refers_to"))
+    return (rows.join(newest, "digest").select(
+        F.col("page_id").cast("string"), "url", "payload", "digest", refers.cast("string").alias("refers_to"))
             .mapInPandas(write, "path string, bytes long, records long").checkpoint())
 
 
