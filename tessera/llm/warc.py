@@ -155,4 +155,5 @@ def read_warc(files: DataFrame, split: int = 64 << 20, block: int = 1 << 20) ->
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split).cast("long")))
     ranges = files.filter("bytes > 0").select("path", starts.alias("start"), "bytes").select(
         "path", "start", F.least(F.col("start") + split, "bytes").alias("end"))
-    return ranges.repartition("path", "start").mapInPandas(read, RECORDS)
+    # One task for each range: the rows are too small for Spark to see that they stand for much work.
+    return ranges.repartition(max(1, min(ranges.count(), 20_000))).mapInPandas(read, RECORDS)
