@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,18 +58,15 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, min_co
     count as often as they occur and get equal scores; other columns are ignored.
 
     Counts are tables partitioned by the n-grams' hashes and combined before the shuffle.  The words of the texts are
-    joined to the table of the longest n-grams; only those that it lacks go on to the next, and each join's scores are
-    summed for each document at once.
+    joined to the table of each length in turn, and scores are summed for each document.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     ngrams = exploded_ngrams(docs, order)
     tables = ngram_scores(ngrams, order, min_count)
-    sums, left = [], ngrams.select("key", *(f"g{n}" for n in range(1, order + 1)))
+    words = ngrams.select("key", *(f"g{n}" for n in range(1, order + 1)), F.lit(None).cast("double").alias("score"))
     for n in range(order, 0, -1):
-        met = left.join(tables[n - 1].withColumnRenamed("gram", f"g{n}"), f"g{n}", "left")
-        scored = met.filter("score is not null").select("key", F.col("score") + (order - n) * F.log(F.lit(backoff)))
-        sums.append(scored.toDF("key", "score").groupBy("key").agg(F.sum("score").alias("score"), F.count("*").alias("n")))
-        left = met.filter("score is null").drop("score", f"g{n}")
-    total = reduce(DataFrame.unionByName, sums).groupBy("key").agg((F.sum("score") / F.sum("n")).alias("mean_score"))
+        table = tables[n - 1].select(F.col("gram").alias(f"g{n}"), (F.col("score") + (order - n) * F.log(F.lit(backoff))).alias("next"))
+        words = (words.join(table, f"g{n}", "left").withColumn("score", F.coalesce("score", "next")).drop(f"g{n}", "next"))
+    total = words.groupBy("key").agg(F.avg("score").alias("mean_score"))
     return (docs.select("doc_id", "key", F.size(_words(F.col("text"))).cast("long").alias("n_words")).join(total, "key", "left")
             .select("doc_id", "n_words", (F.col("mean_score") * F.col("n_words")).alias("score"), "mean_score"))

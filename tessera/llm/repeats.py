@@ -10,35 +10,19 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .rolling import powers, rolling_hashes
 from .storage import written
 from .suffixes import repeated_starts
 
-_BASE = 0x9E3779B97F4A7C15  # any odd number
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2^64."""
-    def of(base: int) -> np.ndarray:
-        x = np.full(n, base, np.uint64)
-        x[0] = 1
-        return np.multiply.accumulate(x)
-    return of(_BASE), of(pow(_BASE, -1, 1 << 64))
-
-
-def window_anchors(text: np.ndarray, length: int, powers: tuple[np.ndarray, np.ndarray]
+def window_anchors(text: np.ndarray, length: int, table: tuple[np.ndarray, np.ndarray]
                    ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all strings of ``length // 6`` bytes, and for each window of ``length`` bytes the least in it.
 
     Equal windows have equal least hashes (anchors), and neighbouring windows mostly share theirs.
     """
     gram = max(1, length // 6)
-    up, down = powers
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(text * up[:len(text)], dtype=np.uint64)])
-    low = (sums[gram:] - sums[:-gram]) * down[:len(text) - gram + 1]
-    low = (low ^ low >> np.uint64(32)) * _MIX
-    low ^= low >> np.uint64(29)
-    hashes = low
+    low = hashes = rolling_hashes(text, gram, table)
     width, wanted = 1, length - gram + 1
     while 2 * width <= wanted:
         low = np.minimum(low[:-width], low[width:])
@@ -46,7 +30,7 @@ def window_anchors(text: np.ndarray, length: int, powers: tuple[np.ndarray, np.n
     return hashes, np.minimum(low[:len(low) - (wanted - width)], low[wanted - width:])
 
 
-def _segments(texts: list[bytes], length: int, powers, chunk: int) -> Iterator[tuple]:
+def _segments(texts: list[bytes], length: int, table, chunk: int) -> Iterator[tuple]:
     """Runs of windows with one anchor: text number, first window, windows, anchor, hash of the bytes covered, and
     whether the anchor's string occurs twice in the run, so that the run may repeat itself."""
     pieces = [(i, at, t[at:at + chunk + length - 1]) for i, t in enumerate(texts)
@@ -57,7 +41,7 @@ def _segments(texts: list[bytes], length: int, powers, chunk: int) -> Iterator[t
             size += len(pieces[k][2])
             k += 1
         joined = b"".join(p[2] for p in pieces[:k])
-        hashes, anchors = window_anchors(np.frombuffer(joined, np.uint8), length, powers)
+        hashes, anchors = window_anchors(np.frombuffer(joined, np.uint8), length, table)
         new = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
         start = 0
         for i, at, piece in pieces[:k]:
@@ -86,11 +70,11 @@ def repeated_spans(docs: DataFrame, length: int = 400, chunk: int = 1 << 20, buc
         raise ValueError("length must be at least 16 bytes")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = _powers(chunk + 2 * length)
+        table = powers(chunk + 2 * length)
         for batch in batches:
             for rows in np.array_split(np.arange(len(batch)), -(-len(batch) // 500)):
                 part = batch.iloc[rows]
-                found = pd.DataFrame(_segments(part["bytes"].tolist(), length, powers, chunk),
+                found = pd.DataFrame(_segments(part["bytes"].tolist(), length, table, chunk),
                                      columns=["text", "start", "n", "anchor", "content", "loops"])
                 ids = part[["row", "text_key"]].iloc[found.pop("text").astype(int)].reset_index(drop=True)
                 yield pd.concat([ids, found], axis=1)

@@ -121,7 +121,7 @@ def draw_paths(lattice: Lattice, texts: list[np.ndarray], keys: list[np.uint64],
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, smoothing: float = 1.0, seed: int = 11,
-                         batch_words: int = 800_000) -> DataFrame:
+                         batch_words: int = 300_000) -> DataFrame:
     """Up to ``samples`` distinct segmentations of every whole text, drawn without replacement.
 
     Returns ``doc_id``, ``sample`` (0 for the largest perturbed log-probability), ``ids``, ``log_prob`` and
@@ -133,18 +133,18 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, smo
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = load_pieces(model_file, smoothing)
         for batch in batches:
-            texts = [(t or "").split(" ") for t in batch["text"]]
-            ends = np.cumsum([len(t) for t in texts])
-            group = (ends - 1) // batch_words
+            sizes = np.array([1 if t is None else t.count(" ") + 1 for t in batch["text"]])
+            group = (np.cumsum(sizes) - 1) // batch_words
             for g in np.unique(group):
                 rows = np.flatnonzero(group == g)
-                words, distinct = pd.factorize(np.array([w for r in rows for w in texts[r]], object))
+                words, distinct = pd.factorize(np.array(
+                    [w for t in batch["text"].iloc[rows] for w in (t or "").split(" ")], object))
                 lattice = Lattice(distinct.tolist(), pieces)
-                split = np.split(words, np.cumsum([len(texts[r]) for r in rows])[:-1])
+                split = np.split(words, np.cumsum(sizes[rows])[:-1])
                 keys = batch["key"].to_numpy("int64")[rows].view(np.uint64)
                 out = []
                 for r, search in zip(rows.tolist(), draw_paths(lattice, split, list(keys), samples)):
-                    if texts[r] == [""]:
+                    if not batch["text"].iat[r]:
                         out.append((batch["doc_id"].iat[r], 0, np.zeros(0, np.int32), 0.0, 0.0))
                     else:
                         out += [(batch["doc_id"].iat[r], i, lattice.ids(path), p, q)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from .rolling import powers, rolling_hashes
+
 
 def _words(text: np.ndarray, reach: int) -> np.ndarray:
     """The eight bytes from each position as one big-endian number; zeros follow the text."""
@@ -14,8 +16,11 @@ def _words(text: np.ndarray, reach: int) -> np.ndarray:
     return out
 
 
-def _sorted_directly(at: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """Positions ``at`` in the order of the first ``depth`` bytes of their suffixes, eight bytes a pass."""
+def _sorted_directly(at: np.ndarray, words: np.ndarray, depth: int, hashes: np.ndarray | None) -> np.ndarray:
+    """Positions ``at`` in the order of the first ``depth`` bytes of their suffixes, eight bytes a pass.
+
+    With ``hashes`` of those bytes, suffixes that tie and hash alike need no more passes.
+    """
     order = at[np.argsort(words[at], kind="stable")]
     group = np.concatenate([[0], np.cumsum(words[order][1:] != words[order][:-1])]) if len(order) else order
     open_ = np.arange(len(order))
@@ -24,6 +29,11 @@ def _sorted_directly(at: np.ndarray, words: np.ndarray, depth: int) -> np.ndarra
         same = group[1:] == group[:-1]
         tied[1:] |= same
         tied[:-1] |= same
+        if hashes is not None and len(group):
+            h = hashes[order[open_]]
+            differ = np.zeros(group[-1] + 1, bool)
+            differ[group[1:][same & (h[1:] != h[:-1])]] = True
+            tied &= differ[group]
         open_, group = open_[tied], group[tied]
         if not len(open_):
             break
@@ -35,7 +45,7 @@ def _sorted_directly(at: np.ndarray, words: np.ndarray, depth: int) -> np.ndarra
     return order
 
 
-def suffix_order(text: np.ndarray, depth: int, words: np.ndarray | None = None) -> np.ndarray:
+def suffix_order(text: np.ndarray, depth: int, hashes: np.ndarray | None = None) -> np.ndarray:
     """All positions of ``text`` (uint8) in the order of the first ``depth`` bytes of their suffixes.
 
     Only suffixes smaller than their successors are sorted directly.  The others are induced in one scan over the
@@ -45,12 +55,11 @@ def suffix_order(text: np.ndarray, depth: int, words: np.ndarray | None = None)
     n = len(text)
     if n == 0:
         return np.zeros(0, np.int64)
-    words = _words(text, depth) if words is None else words
     ends = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)  # last position of each run of one byte
     starts = np.append(0, ends[:-1] + 1)
     rising = np.append(text[ends[:-1]] < text[ends[:-1] + 1], False)
     run = np.repeat(np.arange(len(ends)), ends - starts + 1)
-    direct = _sorted_directly(np.flatnonzero(rising[run]), words, depth)
+    direct = _sorted_directly(np.flatnonzero(rising[run]), _words(text, depth), depth, hashes)
     bounds = np.searchsorted(text[direct], np.arange(257))
     arrived: list[list[np.ndarray]] = [[] for _ in range(256)]
     arrived[text[-1]].append(np.array([n - 1]))
@@ -74,14 +83,27 @@ def suffix_order(text: np.ndarray, depth: int, words: np.ndarray | None = None)
 
 
 def repeated_starts(text: np.ndarray, usable: np.ndarray, length: int) -> np.ndarray:
-    """Mask of the ``usable`` positions whose next ``length`` bytes also follow another usable position."""
-    words = _words(text, length)
-    order = suffix_order(text, length, words)
+    """Mask of the ``usable`` positions whose next ``length`` bytes also follow another usable position.
+
+    Neighbours in suffix order have the longest common prefixes.  Those whose next bytes hash alike are compared byte by
+    byte, a whole run at once where neighbours of adjacent positions are adjacent too.
+    """
+    hashes = np.append(rolling_hashes(text, length, powers(len(text))), np.zeros(min(len(text), length - 1), np.uint64))
+    order = suffix_order(text, length, hashes)
     order = order[usable[order]]
-    a, b = order[:-1], order[1:]
-    for done in [*range(0, length - 7, 8), length - 8]:  # the common prefix of neighbours, eight bytes at a time
-        same = words[a + done] == words[b + done]
-        a, b = a[same], b[same]
+    after = np.full(len(text) + 1, -1)
+    alike = hashes[order[:-1]] == hashes[order[1:]]
+    after[order[:-1][alike]] = order[1:][alike]
     found = np.zeros(len(text), bool)
-    found[a] = found[b] = True
+    at = np.flatnonzero(after >= 0)
+    cuts = np.flatnonzero((np.diff(at) != 1) | (np.diff(after[at]) != 1)) + 1
+    raw = text.tobytes()
+    for a, b in zip(np.append(0, cuts).tolist(), np.append(cuts, len(at)).tolist()) if len(at) else ():
+        i, j, n = int(at[a]), int(after[at[a]]), b - a
+        if raw[i:i + n + length - 1] == raw[j:j + n + length - 1]:
+            found[i:i + n] = found[j:j + n] = True
+        else:  # two different strings with one hash
+            for k in range(n):
+                if raw[i + k:i + k + length] == raw[j + k:j + k + length]:
+                    found[i + k] = found[j + k] = True
     return found
