@@ -7,45 +7,50 @@ import numpy as np
 from .rolling import powers, rolling_hashes
 
 
-def _words(text: np.ndarray, reach: int) -> np.ndarray:
-    """The eight bytes from each position as one big-endian number; zeros follow the text."""
-    padded = np.concatenate([text, np.zeros(reach + 8, np.uint8)]).astype(np.uint64)
-    out = padded[:len(padded) - 7].copy()
-    for i in range(1, 8):
-        out = out << np.uint64(8) | padded[i:len(padded) - 7 + i]
-    return out
+_LEAP = 64  # bytes passed over at once where all tied suffixes share them
 
 
-def _sorted_directly(at: np.ndarray, words: np.ndarray, depth: int, hashes: np.ndarray | None) -> np.ndarray:
-    """Positions ``at`` in the order of the first ``depth`` bytes of their suffixes, eight bytes a pass.
+def _sorted_directly(at: np.ndarray, text: np.ndarray, depth: int) -> np.ndarray:
+    """Positions ``at`` in the order of the first ``depth`` bytes of their suffixes.
 
-    With ``hashes`` of those bytes, suffixes that tie and hash alike need no more passes.
+    Groups of tied suffixes are refined by the next eight bytes, or pass over more that hash alike in the whole group.
+    Suffixes that agree up to ``depth`` stay in the order of their positions.
     """
+    padded = np.concatenate([text, np.zeros(depth + _LEAP, np.uint8)])
+    table = powers(len(padded))
+    leaps, rest = rolling_hashes(padded, _LEAP, table), rolling_hashes(padded, depth, table)
+    words = np.zeros(len(padded) - 7, np.uint64)
+    for i in range(8):
+        words = words << np.uint64(8) | padded[i:len(padded) - 7 + i]
     order = at[np.argsort(words[at], kind="stable")]
-    group = np.concatenate([[0], np.cumsum(words[order][1:] != words[order][:-1])]) if len(order) else order
-    open_ = np.arange(len(order))
-    for done in range(8, depth, 8):
-        tied = np.zeros(len(open_), bool)
-        same = group[1:] == group[:-1]
-        tied[1:] |= same
-        tied[:-1] |= same
-        if hashes is not None and len(group):
-            h = hashes[order[open_]]
-            differ = np.zeros(group[-1] + 1, bool)
-            differ[group[1:][same & (h[1:] != h[:-1])]] = True
-            tied &= differ[group]
-        open_, group = open_[tied], group[tied]
+    open_, new = np.arange(len(order)), np.append(True, words[order][1:] != words[order][:-1])[:len(order)]
+    done = np.full(len(order), 8)
+
+    def agree(values: np.ndarray) -> np.ndarray:
+        """Whether all of a group have one value, for each of its members."""
+        differ = np.append(False, values[1:] != values[:-1]) & ~new
+        return ~(np.add.reduceat(differ, np.flatnonzero(new)) > 0)[np.cumsum(new) - 1]
+
+    while len(open_):
+        alone = new & np.append(new[1:], True)
+        here = order[open_]
+        going = ~alone & (done < depth) & ~agree(rest[here])
+        open_, new, done, here = open_[going], new[going], done[going], here[going]
         if not len(open_):
             break
-        key = words[order[open_] + done]
+        leap = agree(leaps[here + done])
+        part = np.flatnonzero(~leap)
+        done[leap] += _LEAP
+        key, group = words[here[part] + done[part]], np.cumsum(new)[part]
         by = np.lexsort((key, group))
-        order[open_] = order[open_][by]
-        key, group = key[by], group[by]
-        group = np.concatenate([[0], np.cumsum((group[1:] != group[:-1]) | (key[1:] != key[:-1]))])
+        order[open_[part]] = here[part][by]
+        key = key[by]
+        new[part[1:]] |= key[1:] != key[:-1]
+        done[part] += 8
     return order
 
 
-def suffix_order(text: np.ndarray, depth: int, hashes: np.ndarray | None = None) -> np.ndarray:
+def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """All positions of ``text`` (uint8) in the order of the first ``depth`` bytes of their suffixes.
 
     Only suffixes smaller than their successors are sorted directly.  The others are induced in one scan over the
@@ -59,7 +64,7 @@ def suffix_order(text: np.ndarray, depth: int, hashes: np.ndarray | None = None)
     starts = np.append(0, ends[:-1] + 1)
     rising = np.append(text[ends[:-1]] < text[ends[:-1] + 1], False)
     run = np.repeat(np.arange(len(ends)), ends - starts + 1)
-    direct = _sorted_directly(np.flatnonzero(rising[run]), _words(text, depth), depth, hashes)
+    direct = _sorted_directly(np.flatnonzero(rising[run]), text, depth)
     bounds = np.searchsorted(text[direct], np.arange(257))
     arrived: list[list[np.ndarray]] = [[] for _ in range(256)]
     arrived[text[-1]].append(np.array([n - 1]))
@@ -89,7 +94,7 @@ def repeated_starts(text: np.ndarray, usable: np.ndarray, length: int) -> np.nda
     byte, a whole run at once where neighbours of adjacent positions are adjacent too.
     """
     hashes = np.append(rolling_hashes(text, length, powers(len(text))), np.zeros(min(len(text), length - 1), np.uint64))
-    order = suffix_order(text, length, hashes)
+    order = suffix_order(text, length)
     order = order[usable[order]]
     after = np.full(len(text) + 1, -1)
     alike = hashes[order[:-1]] == hashes[order[1:]]
