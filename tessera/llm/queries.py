@@ -13,7 +13,7 @@ from .language import identify_language, learn_profiles
 from .mixing import mix_documents
 from .quality_rules import quality_verdicts
 from .repeats import remove_repeats
-from .segmentation import decode_segmentations, sample_segmentations
+from .segmentation import sample_segmentations
 from .simhash import simhash_groups
 from .storage import shared_path
 from .url_rules import judge_urls
@@ -94,9 +94,8 @@ def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two sampled segmentations of every document, with a digest of the text that their ids decode to."""
-    encoded = sample_segmentations(read_table(spark, sf_dir, "documents"), vocabulary_path(), samples=2)
-    decoded = decode_segmentations(encoded, vocabulary_path())
-    return decoded.select("doc_id", "sample", "ids", "log_prob", "log_inclusion", F.md5("text").alias("text_md5"))
+    encoded = sample_segmentations(read_table(spark, sf_dir, "documents"), vocabulary_path(), samples=2, decode=True)
+    return encoded.select("doc_id", "sample", "ids", "log_prob", "log_inclusion", F.md5("text").alias("text_md5"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

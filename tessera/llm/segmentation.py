@@ -121,14 +121,14 @@ def draw_paths(lattice: Lattice, texts: list[np.ndarray], keys: list[np.uint64],
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, smoothing: float = 1.0, seed: int = 11,
-                         batch_words: int = 300_000) -> DataFrame:
+                         decode: bool = False, batch_words: int = 150_000) -> DataFrame:
     """Up to ``samples`` distinct segmentations of every whole text, drawn without replacement.
 
     Returns ``doc_id``, ``sample`` (0 for the largest perturbed log-probability), ``ids``, ``log_prob`` and
     ``log_inclusion``, the log-probability of being among the drawn ones given the next perturbed value.  Texts with
     fewer segmentations give them all, with ``log_inclusion`` 0.  Null and empty texts give one row without ids.  The
     draw depends on ``doc_id``, text and ``seed`` alone, so repeated rows and repeated tasks agree.  Other columns are
-    ignored.  ``model_file`` must be readable on every executor.
+    ignored.  ``model_file`` must be readable on every executor.  With ``decode``, ``text`` holds what the ids decode to.
     """
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = load_pieces(model_file, smoothing)
@@ -149,11 +149,13 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, smo
                     else:
                         out += [(batch["doc_id"].iat[r], i, lattice.ids(path), p, q)
                                 for i, (path, p, q) in enumerate(search.results())]
-                yield pd.DataFrame(out, columns=["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
+                found = pd.DataFrame(out, columns=["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
+                yield found.assign(text=found["ids"].map(pieces.decode)) if decode else found
 
     # Ids travel as text: pandas would turn a column of longs with nulls into floating-point numbers.
     keyed = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"))
-    drawn = keyed.mapInPandas(draw, "doc_id string, sample int, ids array<int>, log_prob double, log_inclusion double")
+    drawn = keyed.mapInPandas(draw, "doc_id string, sample int, ids array<int>, log_prob double, log_inclusion double"
+                              + ", text string" * decode)
     return drawn.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
