@@ -121,7 +121,7 @@ def draw_paths(lattice: Lattice, texts: list[np.ndarray], keys: list[np.uint64],
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, smoothing: float = 1.0, seed: int = 11,
-                         decode: bool = False, batch_words: int = 150_000) -> DataFrame:
+                         decode: bool = False, batch_words: int = 50_000) -> DataFrame:
     """Up to ``samples`` distinct segmentations of every whole text, drawn without replacement.
 
     Returns ``doc_id``, ``sample`` (0 for the largest perturbed log-probability), ``ids``, ``log_prob`` and
