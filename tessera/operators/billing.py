@@ -518,7 +518,9 @@ def charge_gmv_ticket_marketplace(t: CloseInputs, params: CloseParams, totals: D
 
 
 def charge_gmv_ticket_mf(t: CloseInputs, params: CloseParams, totals: DataFrame | None = None) -> DataFrame:
-    return _charge_gmv_ticket(t, params, "MF", totals)
+    """Commission on the channel whose origins ``params.mf_origins`` lists; without any, no line."""
+    lines = _charge_gmv_ticket(t, params, "MF", totals)
+    return lines if params.mf_origins else lines.filter(F.lit(False))
 
 
 def charge_gmv_volume(t: CloseInputs, params: CloseParams) -> DataFrame:
@@ -672,7 +674,10 @@ def charge_reversal(t, params, taxes, forms=None) -> DataFrame:
 
 
 def charge_saturday_shifts(t: CloseInputs, params: CloseParams, taxes: DataFrame, forms=None) -> DataFrame:
-    """Blocks of Saturday orders from the latest form times the block price; CADPROD tax."""
+    """Blocks of Saturday orders from the latest form times the block price; CADPROD tax.
+
+    Where a client has several block sizes or prices, the largest counts.
+    """
     forms = forms if forms is not None else latest_forms(t.forms, params.periods)
     rules = branch_rules(t.billing_rules, t.branches, "SAB", ("SAB_PDR", "SAB_PDR_QNT", "SAB_PDR_VAL"))
     sub = norm("subrule")

@@ -21,7 +21,9 @@ def ingest_numbered_pages(pages: DataFrame, feed: str = "feed", page: str = "pag
     """
     empty = (F.col(rows).isNull()) | (F.size(rows) == 0)
     cut = pages.groupBy(feed).agg(F.min(F.when(empty, F.col(page))).alias("_cut"))
-    kept = pages.join(cut, feed, "inner").filter(F.col("_cut").isNull() | (F.col(page) < F.col("_cut")))
+    cut = cut.withColumnRenamed(feed, "_feed")  # a NULL feed is a feed of its own
+    kept = pages.join(cut, F.col(feed).eqNullSafe(F.col("_feed"))).filter(
+        F.col("_cut").isNull() | (F.col(page) < F.col("_cut")))
     return kept.select(feed, page, F.posexplode(rows).alias("position", "_r")).select(
         feed, page, F.col("position").cast("int").alias("position"), "_r.*")
 

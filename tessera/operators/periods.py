@@ -72,25 +72,32 @@ class Periods:
         return ts.between(ts_lit(self.low), ts_lit(high))
 
 
+def _period_structs(periods: Periods) -> list[Column]:
+    return [F.struct(ts_lit(s).alias("p_start"), ts_lit(e).alias("p_end"), ts_lit(day_end(e)).alias("p_ticket_end"))
+            for s, e in periods.bounds]
+
+
 def attach_periods(df: DataFrame, ts: str, periods: Periods, end: str = "p_end") -> DataFrame:
     """Pair each row with every period whose closed range holds ``ts``.
 
-    The literal prefilter reaches the Parquet scan; the residual range
-    condition runs against the broadcast period list with no shuffle.
+    The literal prefilter reaches the Parquet scan.  The periods of a row are picked from a literal list, so no join
+    is needed.
     """
-    spark = df.sparkSession
-    p = periods.frame(spark)
     col = F.col(ts)
     narrowed = df.filter(periods.prefilter(col, ticket=(end == "p_ticket_end")))
-    return narrowed.join(p, col.between(p["p_start"], p[end]), "inner")
+    items = _period_structs(periods)
+    if len(items) == 1:
+        period = items[0]
+        narrowed = narrowed.filter(col.between(period["p_start"], period[end])).withColumn("_p", period)
+    else:
+        fits = F.filter(F.array(*items), lambda p: col.between(p["p_start"], p[end]))
+        narrowed = narrowed.withColumn("_p", F.explode(fits))
+    return narrowed.select(*df.columns, "_p.p_start", "_p.p_end", "_p.p_ticket_end")
 
 
 def for_each_period(df: DataFrame, periods: Periods) -> DataFrame:
     """Repeat each row of a small configuration frame once per period (``p_start``, ``p_end``)."""
-    items = [
-        F.struct(ts_lit(s).alias("p_start"), ts_lit(e).alias("p_end"), ts_lit(day_end(e)).alias("p_ticket_end"))
-        for s, e in periods.bounds
-    ]
+    items = _period_structs(periods)
     return df.select("*", F.explode(F.array(*items)).alias("_p")).select(
         *[F.col(c) for c in df.columns], "_p.p_start", "_p.p_end", "_p.p_ticket_end",
     )

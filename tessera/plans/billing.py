@@ -7,11 +7,16 @@ included) with a fixed run stamp so that reruns give identical rows.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import billing as B
 from ..operators.periods import DEFAULT_END, DEFAULT_START, Periods
+from ..sources import sinks
 from ..sources.tables import Tables
 
 DEFAULT_RUN_TS = dt.datetime(2024, 7, 1)
@@ -77,6 +82,28 @@ def monthly_close_backfill(spark: SparkSession, root: str, first="2023-01", last
     return B.monthly_close(close_inputs(spark, root), params)
 
 
+def write_close(lines: DataFrame, folder: str) -> list[str]:
+    """Replace the months that close ``lines`` cover in the close table at ``folder``; return them.
+
+    Other months stay as they are, and an empty close changes nothing.  The months switch together, after all lines
+    are written.
+    """
+    spark, version = lines.sparkSession, f"lines-{uuid.uuid4().hex}"
+    path = os.path.join(folder, version)
+    lines.withColumn("month", F.date_format("dataperiodoinicio", "yyyy-MM")).write.partitionBy("month").parquet(path)
+    written = spark.read.schema(f"{lines.schema.toDDL()}, month string").parquet(path)
+    months = sorted(r["month"] for r in written.select("month").distinct().collect())
+    if months:
+        sinks.commit(spark, folder, {m: os.path.join(version, f"month={m}") for m in months})
+    return months
+
+
+def read_close(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The current lines of all closed months; None before the first close."""
+    paths = sinks.current_versions(spark, folder).values()
+    return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in paths]) if paths else None
+
+
 def billing_branches(spark: SparkSession, root: str) -> DataFrame:
     return B.billing_branches(Tables(spark, root).branches)
 
@@ -103,7 +130,6 @@ def latest_form(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT
 
 def invoice_channels(spark: SparkSession, root: str) -> DataFrame:
     from ..functions.text import classify_channel
-    from pyspark.sql import functions as F
     i = Tables(spark, root).erp_invoices
     return i.select("id_nota", "num_filial", "origem_pedido", classify_channel(F.col("origem_pedido")).alias("canal"))
 

@@ -91,7 +91,8 @@ def run_marketplace_sync(spark: SparkSession, root: str, out: str,
                          run_ts: dt.datetime | None = None) -> dict[str, int]:
     """Parse the landed documents, upsert the payment and shipment tables, append reputation history.
 
-    Empty extracts leave their tables untouched.  Payment values that fail
+    Empty extracts leave their tables untouched, and history rows that an
+    earlier run appended are not added again.  Payment values that fail
     typing are appended to ``payments_attention``.  Returns rows written per table.
     """
     docs = _docs(spark, root)
@@ -107,7 +108,8 @@ def run_marketplace_sync(spark: SparkSession, root: str, out: str,
         if name in SYNC_UPSERTS:
             sinks.upsert(df, path, SYNC_UPSERTS[name])
         else:
-            sinks.write_append(df, path)
+            known = sinks.read_if_exists(spark, path)
+            sinks.write_append(df if known is None else df.exceptAll(known.select(*df.columns)), path)
     bad = M.payments_quarantine(docs, run_ts)
     sinks.write_if_nonempty(bad, os.path.join(out, "payments_attention"), mode="append")
     return written

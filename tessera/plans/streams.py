@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources import sinks
 from ..sources.tables import Tables
 from ..streaming import changes, shipments, snapshots
 from .snapshots import DEFAULT_RUN_TS
@@ -31,4 +32,4 @@ def stream_late_updates(spark: SparkSession, root: str, out: str | None = None,
 def stream_snapshot_load(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS, out: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     target = snapshots.stream_snapshot_load(spark, root, run_ts, out, checkpoint)
-    return spark.read.parquet(os.path.join(target, "wms_positions"))
+    return sinks.read_table_at(spark, os.path.join(target, "wms_positions"))

@@ -65,9 +65,9 @@ def run_incremental_sync(spark: SparkSession, root: str, out: str, run_ts: dt.da
                          job: str = S.DEFAULT_JOB) -> dict:
     """One change-capture run: read after the logged cursor, merge both targets, then log the cursor.
 
-    Both merges are materialised (checkpointed) before either target is
-    replaced, so a failure in either leaves both targets and the cursor as
-    they were; the failure is logged and re-raised.  The success row with
+    Both targets are written as new versions that become current together, so
+    a failure in either leaves both and the cursor as they were; the failure
+    is logged and re-raised.  The success row with
     the new cursor is written last.  With no changes the old cursor is
     logged again.
     """
@@ -77,19 +77,15 @@ def run_incremental_sync(spark: SparkSession, root: str, out: str, run_ts: dt.da
     advanced = S.new_cursor(audit, cursor)
     delta = S.sync_delta(nps, audit, cursor, advanced).checkpoint(eager=True)
     targets = {
-        "respostas_nps": (S.responses_target_rows(delta), ["id_nps"]),
-        "emails_nps": (S.emails_target_rows(delta), ["id_nps"]),
+        "respostas_nps": (S.responses_target_rows(delta), ()),
+        "emails_nps": (S.emails_target_rows(delta), ()),
     }
     rows = delta.count()
     if rows:
         try:
-            staged = {
-                name: sinks.merged(src, sinks.read_if_exists(spark, os.path.join(out, name)), keys)
-                .checkpoint(eager=True)
-                for name, (src, keys) in targets.items()
-            }
-            for name, df in staged.items():
-                sinks.write_replace(df, os.path.join(out, name))
+            sinks.replace_tables({
+                name: sinks.merged(src, sinks.read_table_at(spark, os.path.join(out, name)), ["id_nps"], insert_only)
+                for name, (src, insert_only) in targets.items()}, out)
         except Exception:
             fail = spark.createDataFrame([("MERGE_FAILED", cursor)], "reason string, cursor bigint")
             sinks.write_append(S.run_log_errors(fail, run_ts, job), os.path.join(out, "run_log_errors"))

@@ -1,21 +1,20 @@
-"""Table writers: replace, append, per-partition replace, write-if-nonempty and upsert.
-
-Targets are Parquet folders.  Upserts rewrite the target from a
-checkpointed merge: the merge is materialised in the cluster's shared
-checkpoint folder first, so overwriting the target never reads from itself
-and a lost executor recomputes from the checkpoint, not from a half-written
-target.  Catalog tables that support ``MERGE INTO`` can use
-:func:`merge_into` instead, which rewrites only the touched files.
+"""Table writers: safe replacement of one or several tables, append, write-if-nonempty and upsert.
+
+A replaced table is a folder of versions.  A new version is written beside the old one, and a row in the parent
+folder's ``_commits`` table, written last and in one file, makes it the current one.  A job that stops at any point
+leaves the old version in place, and tables that belong together switch together.  Read such tables with
+:func:`read_table_at`.  Old versions stay until someone removes them.  One job at a time may write to a folder.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,22 +40,57 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Full refresh of data and schema."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def _commits(spark: SparkSession, folder: str) -> DataFrame | None:
+    return read_if_exists(spark, os.path.join(folder, "_commits"))
 
 
-def write_append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def commit(spark: SparkSession, folder: str, versions: Mapping[str, str]) -> None:
+    """Make written versions (paths below ``folder``, by table name) the current ones, all at once."""
+    log = _commits(spark, folder)
+    last = None if log is None else log.agg(F.max("number")).first()[0]
+    rows = [((last or 0) + 1, name, path) for name, path in versions.items()]
+    (spark.createDataFrame(rows, "number long, name string, path string").coalesce(1)
+     .write.mode("append").parquet(os.path.join(folder, "_commits")))
+
+
+def current_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Full path of the current version of every table that was replaced in ``folder``."""
+    log = _commits(spark, folder)
+    if log is None:
+        return {}
+    newest = log.groupBy("name").agg(F.max_by("path", "number").alias("path")).collect()
+    return {r["name"]: os.path.join(folder, r["path"]) for r in newest}
+
+
+def read_table_at(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table at ``path``; None if none was written."""
+    folder, name = os.path.split(path)
+    version = current_versions(spark, folder).get(name)
+    return None if version is None else spark.read.parquet(version)
+
+
+def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Full refresh of data and schema of several tables in ``folder``: all of them, or none if a write fails.
+
+    The new rows may be derived from the current versions.
+    """
+    versions = {}
+    for name, df in tables.items():
+        versions[name] = os.path.join(name, f"v-{uuid.uuid4().hex}")
+        df.write.parquet(os.path.join(folder, versions[name]))
+        spark = df.sparkSession
+    if versions:
+        commit(spark, folder, versions)
+
+
+def write_replace(df: DataFrame, path: str) -> None:
+    """Full refresh of one table."""
+    folder, name = os.path.split(path)
+    replace_tables({name: df}, folder)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def write_append(df: DataFrame, path: str) -> None:
+    df.write.mode("append").parquet(path)
 
 
 def write_if_nonempty(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
@@ -67,48 +101,38 @@ def write_if_nonempty(df: DataFrame, path: str, mode: str = "overwrite") -> bool
     return True
 
 
-def merged(source: DataFrame, target: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+def merged(source: DataFrame, target: DataFrame | None, keys: Sequence[str],
+           insert_only: Sequence[str] = (), update_only: Sequence[str] = ()) -> DataFrame:
     """Target rows updated from the source on ``keys``, plus new source rows; nothing is deleted.
 
     Matching uses plain equality, so a NULL key never matches and such rows
     are kept as they are.  A presence marker (not ``coalesce``) decides which
     side wins, so a NULL in the source overwrites a target value.  Target
-    columns the source lacks keep their target values.
+    columns the source lacks keep their target values.  ``insert_only`` columns
+    are set on new rows alone, ``update_only`` columns on matched rows alone.
     """
     if target is None:
-        return source
-    s_cols = source.columns
-    t_only = [c for c in target.columns if c not in s_cols]
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in s_cols], F.lit(True).alias("_s"))
+        return source.withColumns({c: F.lit(None).cast(source.schema[c].dataType) for c in update_only})
+    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in source.columns], F.lit(True).alias("_s"))
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_t"))
-    cond = None
-    for k in keys:
-        e = s[f"_s_{k}"] == t[f"_t_{k}"]
-        cond = e if cond is None else cond & e
-    j = s.join(t, cond, "full_outer")
+    cond = reduce(Column.__and__, [s[f"_s_{k}"] == t[f"_t_{k}"] for k in keys])
+    new, old = F.col("_s").isNotNull(), F.col("_t").isNotNull()
     out = []
-    for c in s_cols:
+    for c in source.columns:
+        value = F.col(f"_s_{c}")
         if c in target.columns:
-            out.append(F.when(F.col("_s").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
-        else:
-            out.append(F.col(f"_s_{c}").alias(c))
-    out += [F.col(f"_t_{c}").alias(c) for c in t_only]
-    return j.select(*out)
+            taken = new & ~old if c in insert_only else new & old if c in update_only else new
+            value = F.when(taken, value).otherwise(F.col(f"_t_{c}"))
+        out.append(value.alias(c))
+    out += [F.col(f"_t_{c}").alias(c) for c in target.columns if c not in source.columns]
+    return s.join(t, cond, "full_outer").select(*out)
 
 
-def upsert(source: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Merge ``source`` into the Parquet table at ``path`` on ``keys`` and return the new table.
-
-    The merge is checkpointed before the overwrite, so the write never reads
-    the files it replaces.
-    """
+def upsert(source: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Merge ``source`` into the table at ``path`` on ``keys`` and return the new version."""
     spark = source.sparkSession
-    target = read_if_exists(spark, path)
-    result = merged(source, target, keys)
-    if target is not None:
-        result = result.checkpoint(eager=True)
-    write_replace(result, path, partition_by)
-    return spark.read.parquet(path)
+    write_replace(merged(source, read_table_at(spark, path), keys), path)
+    return read_table_at(spark, path)
 
 
 def merge_into(source: DataFrame, table: str, keys: Sequence[str]) -> None:

@@ -18,8 +18,8 @@ def stream_change_upsert(spark: SparkSession, root: str, nps: DataFrame, out: st
 
     Per micro-batch: distinct keys, their current values (deleted keys give
     none), an upsert of the responses and e-mail targets on ``id_nps``, then
-    a cursor row keyed by the batch id.  All three writes are idempotent, so
-    replaying a batch after a failure changes nothing.  Returns the target folder.
+    a cursor row keyed by the batch id.  The three tables switch to their new
+    versions together, and replaying a batch changes nothing.  Returns the target folder.
     """
     out, checkpoint = stream_dirs(spark, "stream_change_upsert", out, checkpoint)
     events = table_stream(spark, root, "nps_audit", max_files)
@@ -30,10 +30,12 @@ def stream_change_upsert(spark: SparkSession, root: str, nps: DataFrame, out: st
             return
         keys = batch.select("id_nps").distinct()
         delta = nps.join(keys, "id_nps", "left_semi").select("id_nps", *S.RESPONSE_COLUMNS, *S.EMAIL_COLUMNS)
-        sinks.upsert(S.responses_target_rows(delta), os.path.join(out, "respostas_nps"), ["id_nps"])
-        sinks.upsert(S.emails_target_rows(delta), os.path.join(out, "emails_nps"), ["id_nps"])
         log = batch.sparkSession.createDataFrame([(batch_id, int(top))], "batch_id bigint, identifierValue bigint")
-        sinks.upsert(log, os.path.join(out, "cursor_log"), ["batch_id"])
+        changes = {"respostas_nps": (S.responses_target_rows(delta), "id_nps"),
+                   "emails_nps": (S.emails_target_rows(delta), "id_nps"), "cursor_log": (log, "batch_id")}
+        sinks.replace_tables({
+            name: sinks.merged(rows, sinks.read_table_at(batch.sparkSession, os.path.join(out, name)), [key])
+            for name, (rows, key) in changes.items()}, out)
 
     run_available(events, handle, checkpoint)
     return out
@@ -41,9 +43,9 @@ def stream_change_upsert(spark: SparkSession, root: str, nps: DataFrame, out: st
 
 def current_targets(spark: SparkSession, out: str) -> DataFrame:
     """Both targets joined per key, with the largest logged cursor."""
-    r = spark.read.parquet(os.path.join(out, "respostas_nps"))
-    e = spark.read.parquet(os.path.join(out, "emails_nps"))
-    cursor = spark.read.parquet(os.path.join(out, "cursor_log")).agg(F.max("identifierValue")).first()[0]
+    r = sinks.read_table_at(spark, os.path.join(out, "respostas_nps"))
+    e = sinks.read_table_at(spark, os.path.join(out, "emails_nps"))
+    cursor = sinks.read_table_at(spark, os.path.join(out, "cursor_log")).agg(F.max("identifierValue")).first()[0]
     return r.join(e, "id_nps", "inner").select(
         "id_nps", *S.RESPONSE_COLUMNS, *S.EMAIL_COLUMNS, F.lit(cursor).cast("bigint").alias("new_cursor"),
     )

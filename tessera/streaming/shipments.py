@@ -20,13 +20,13 @@ COLUMNS = ("shipment_id", "order_id", "client_id", "status", "substatus", "last_
 def shipment_versions(docs: DataFrame) -> DataFrame:
     """Shipment documents as (key, version) rows; works on a stream or a table."""
     s = docs.filter(F.col("doc_type") == "shipment").select(
-        "doc_id", "client_id", "fetched_at", F.sha2("body", 256).alias("_content"),
+        "doc_id", "client_id", "fetched_at",
         F.from_json("body", D.SHIPMENT).alias("d"),
     )
     return s.select(
         F.col("d.id").alias("shipment_id"), F.col("d.order_id").alias("order_id"), "client_id",
         F.col("d.status").alias("status"), F.col("d.substatus").alias("substatus"),
-        wall_clock("d.last_updated").alias("last_updated"), "doc_id", "fetched_at", "_content",
+        wall_clock("d.last_updated").alias("last_updated"), "doc_id", "fetched_at",
     ).filter(F.col("shipment_id").isNotNull())
 
 
@@ -41,8 +41,8 @@ def stream_late_updates(spark: SparkSession, root: str, out: str | None = None,
                         max_files: int | None = None) -> str:
     """Keep the newest version of each shipment in an upserted table, tolerating 7 days of lateness.
 
-    Repeats (same shipment, version and content) are dropped within the
-    watermark on ``fetched_at``; each micro-batch then merges newest-wins into
+    Documents landed twice are dropped within the watermark on
+    ``fetched_at``; each micro-batch then merges newest-wins into
     the target, which is idempotent under replay.  Returns the target folder.
     """
     out, checkpoint = stream_dirs(spark, "stream_late_updates", out, checkpoint)
@@ -51,16 +51,14 @@ def stream_late_updates(spark: SparkSession, root: str, out: str | None = None,
     versions = (shipment_versions(table_stream(spark, root, "marketplace_docs", max_files))
                 .withColumn("_event_time", F.col("fetched_at").cast("timestamp_ltz"))
                 .withWatermark("_event_time", LATENESS)
-                .dropDuplicatesWithinWatermark(["shipment_id", "last_updated", "_content"]))
+                .dropDuplicatesWithinWatermark(["shipment_id", "doc_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = newest_wins(batch, sinks.read_if_exists(batch.sparkSession, target))
-        merged = merged.checkpoint(eager=True)
-        sinks.write_replace(merged, target)
+        sinks.write_replace(newest_wins(batch, sinks.read_table_at(batch.sparkSession, target)), target)
 
     run_available(versions, handle, checkpoint)
     return out
 
 
 def current_shipments(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "shipments")).select(*COLUMNS)
+    return sinks.read_table_at(spark, os.path.join(out, "shipments")).select(*COLUMNS)

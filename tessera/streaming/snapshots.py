@@ -1,4 +1,4 @@
-"""Positions snapshots loaded as they land, one file per micro-batch."""
+"""Positions snapshots loaded as they land."""
 
 from __future__ import annotations
 
@@ -26,14 +26,14 @@ def _new_rows(bad: DataFrame, existing: DataFrame | None, raw: list[str]) -> Dat
 
 def stream_snapshot_load(spark: SparkSession, root: str, run_ts: dt.datetime, out: str | None = None,
                          checkpoint: str | None = None) -> str:
-    """Each landed positions file replaces the typed table; its failed rows join the quarantine once.
+    """The files landed since the last run are one snapshot: they replace the typed table together.
 
-    ``maxFilesPerTrigger`` is 1, so a micro-batch is one snapshot; the
-    checkpoint records processed files, so a restart loads no file twice.
+    Failed rows join the quarantine once.  The checkpoint records processed
+    files, so a restart loads no file twice.
     Returns the target folder.
     """
     out, checkpoint = stream_dirs(spark, "stream_snapshot_load", out, checkpoint)
-    landed = table_stream(spark, root, "wms_positions", max_files=1)
+    landed = table_stream(spark, root, "wms_positions")
     raw = [c if c != "dataconsulta" else "dataconsulta_origem" for c in S.POSITIONS_COLUMNS]
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ import shutil
 
 import pytest
 
-from conftest import same_rows
+from comparing import same_rows
 from tessera.operators import surveys as S
 from tessera.plans import surveys as P
 from tessera.sources import sinks
@@ -40,8 +40,8 @@ def _copy_tables(src: str, dst: str, names=("nps_audit", "nps_responses")):
 
 
 def _targets(spark, out):
-    r = spark.read.parquet(os.path.join(out, "respostas_nps")).collect()
-    e = spark.read.parquet(os.path.join(out, "emails_nps")).collect()
+    r = sinks.read_table_at(spark, os.path.join(out, "respostas_nps")).collect()
+    e = sinks.read_table_at(spark, os.path.join(out, "emails_nps")).collect()
     return r, e
 
 
@@ -73,24 +73,38 @@ def test_split_runs_equal_one_run(spark, small, tmp_path):
     assert P.logged_cursor(spark, os.path.join(split, "run_log")) == ids[-1]
 
 
-def test_failed_merge_blocks_both_and_keeps_cursor(spark, small, tmp_path, monkeypatch):
-    out = str(tmp_path / "out")
-    calls = {"n": 0}
-    real = sinks.write_replace
+def test_failed_second_write_keeps_both_targets_and_cursor(spark, small, tmp_path, monkeypatch):
+    half, out = str(tmp_path / "half"), str(tmp_path / "out")
+    _copy_tables(small, half, ("nps_responses",))
+    audit = spark.read.parquet(os.path.join(small, "nps_audit.parquet"))
+    audit.filter("auditid % 2 = 0").write.parquet(os.path.join(half, "nps_audit.parquet"))
+    first = P.run_incremental_sync(spark, half, out, dt.datetime(2024, 7, 1))
+    before = _targets(spark, out)
+    audit.withColumn("auditid", audit.auditid + 10**6).write.mode("overwrite").parquet(os.path.join(half, "nps_audit.parquet"))
+
+    # stopped after the first target's new version was written, and then before the switch
+    real = sinks.merged
+    broken = lambda src, target, keys, *rest: (
+        src.selectExpr("assert_true(false, 'target unavailable') AS id_nps") if "filial" in src.columns
+        else real(src, target, keys, *rest))
+    for name, stand_in in (("merged", broken), ("commit", lambda *_: (_ for _ in ()).throw(OSError("stopped")))):
+        with monkeypatch.context() as patch, pytest.raises(Exception):
+            patch.setattr(sinks, name, stand_in)
+            P.run_incremental_sync(spark, half, out, dt.datetime(2024, 7, 2))
+        for a, b in zip(_targets(spark, out), before):
+            same_rows(a, b)
+        assert P.logged_cursor(spark, os.path.join(out, "run_log")) == first["cursor"]
+    errors = spark.read.parquet(os.path.join(out, "run_log_errors")).collect()
+    assert [r.reason for r in errors] == ["MERGE_FAILED"] * 2 and errors[0].severity == 4
+    assert P.run_incremental_sync(spark, half, out, dt.datetime(2024, 7, 3))["cursor"] > first["cursor"]
 
-    def failing(df, path, partition_by=()):
-        calls["n"] += 1
-        raise OSError("target unavailable")
 
-    monkeypatch.setattr(sinks, "write_replace", failing)
-    with pytest.raises(OSError):
-        P.run_incremental_sync(spark, small, out, dt.datetime(2024, 7, 1))
-    monkeypatch.setattr(sinks, "write_replace", real)
-    assert sinks.read_if_exists(spark, os.path.join(out, "respostas_nps")) is None
-    assert sinks.read_if_exists(spark, os.path.join(out, "emails_nps")) is None
-    assert P.logged_cursor(spark, os.path.join(out, "run_log")) is None
-    errors = spark.read.parquet(os.path.join(out, "run_log_errors")).collect()
-    assert [r.reason for r in errors] == ["MERGE_FAILED"] and errors[0].severity == 4
+def test_columns_set_on_insert_or_update_only(spark):
+    schema = "k int, a string, b string, c string"
+    target = spark.createDataFrame([(1, "old", "old", "old")], schema)
+    source = spark.createDataFrame([(1, "new", "new", "new"), (2, "new", "new", "new")], schema)
+    got = sinks.merged(source, target, ["k"], insert_only=["a"], update_only=["b"]).collect()
+    same_rows(got, [(1, "old", "new", "new"), (2, "new", None, "new")])
 
 
 def test_stream_restart_matches_batch(spark, small, tmp_path):

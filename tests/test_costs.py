@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import duck, same_rows
+from comparing import duck, same_rows
 from tessera.operators import reference_sql
 from tessera.operators.costs import as_of_cost
 from tessera.plans import ledger

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import same_rows
+from comparing import same_rows
 from tessera.operators.ingest import ingest_branch_payloads, ingest_numbered_pages
 
 PAGES = "feed string, page int, rows array<struct<id:bigint, v:string>>"

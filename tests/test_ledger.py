@@ -11,7 +11,7 @@ from tessera.operators import ledger as L
 from tessera.operators import reference_sql
 from tessera.plans import ledger as P
 
-from conftest import duck, same_rows
+from comparing import duck, same_rows
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from conftest import duck, same_rows
+from comparing import duck, same_rows
 from tessera.functions.structs import ColumnCollision, flatten
 from tessera.operators import marketplace as M
 from tessera.operators import reference_sql

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import same_rows
+from comparing import same_rows
 from tessera.operators import snapshots as S
+from tessera.sources import sinks
 from tessera.streaming import snapshots as stream
 
 SCHEMA = "datainclusao string, filial string, siglarua string, qtde bigint, dataconsulta timestamp_ntz"
@@ -52,16 +53,16 @@ def test_quarantine_and_attention_log(spark):
 def test_stream_processes_each_file_once(spark, tmp_path):
     land = str(tmp_path / "land")
     table = os.path.join(land, "wms_positions.parquet")
-    spark.createDataFrame(_rows(), SCHEMA).coalesce(1).write.parquet(table)
+    spark.createDataFrame(_rows(), SCHEMA).repartition(4).write.parquet(table)  # a snapshot of several files
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     stream.stream_snapshot_load(spark, land, RUN, out, ck)
     # a restart with nothing new processes no file twice
     stream.stream_snapshot_load(spark, land, RUN, out, ck)
-    typed = spark.read.parquet(os.path.join(out, "wms_positions")).count()
+    typed = sinks.read_table_at(spark, os.path.join(out, "wms_positions")).count()
     q = spark.read.parquet(os.path.join(out, S.POSITIONS_ATTENTION)).count()
     assert (typed, q) == (7, 2)
     # a newer snapshot replaces the table; its failed rows seen before are not added again
     spark.createDataFrame(_rows()[2:4], SCHEMA).coalesce(1).write.mode("append").parquet(table)
     stream.stream_snapshot_load(spark, land, RUN, out, ck)
-    assert spark.read.parquet(os.path.join(out, "wms_positions")).count() == 2
+    assert sinks.read_table_at(spark, os.path.join(out, "wms_positions")).count() == 2
     assert spark.read.parquet(os.path.join(out, S.POSITIONS_ATTENTION)).count() == 2
