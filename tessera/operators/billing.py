@@ -418,12 +418,9 @@ def _handling_sums(t: CloseInputs, params: CloseParams, by_class: bool, absolute
     h = t.handling_lines.filter(F.col("periodo").isin(*starts))
     h = h.join(p, h["periodo"] == p["p_start"])
     keys = ["p_start", "p_end", "numfilial"] + ([norm("categoria_peso").alias("classe")] if by_class else [])
-    long = h.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("medida"), (F.abs(F.col(m)) if absolute else F.col(m)).alias("valor"))
-        for m in HANDLING_MEASURES
-    ])).alias("_m")).select("*", "_m.medida", "_m.valor").drop("_m")
-    group = ["p_start", "p_end", "numfilial", "medida"] + (["classe"] if by_class else [])
-    return long.groupBy(*group).agg(F.sum("valor").alias("unidades"))
+    sums = h.groupBy(*keys).agg(*[F.sum(F.abs(m) if absolute else F.col(m)).alias(m) for m in HANDLING_MEASURES])
+    measures = F.array(*[F.struct(F.lit(m).alias("medida"), F.col(m).alias("unidades")) for m in HANDLING_MEASURES])
+    return sums.select(*[c for c in sums.columns if c not in HANDLING_MEASURES], F.inline(measures))
 
 
 def charge_handling_by_weight(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
