@@ -12,11 +12,11 @@ def _minima(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked node with the smallest node that its links reach.
+    """Label linked nodes with the smallest node that its links reach.
 
     ``links`` holds pairs of longs in its first two columns, in any order; loops and repeats are harmless and rows
-    with a null are ignored.  Returns ``node, component`` for nodes that have a link to another node; an empty
-    table gives an empty result.  Nodes hang on ever smaller neighbours until each hangs on its component's
+    with a null are ignored.  Returns ``node, component`` for linked nodes other than the smallest of each component; an
+    empty table gives an empty result.  Nodes hang on ever smaller neighbours until each hangs on its component's
     minimum, which takes about log(n) rounds.  A round is two grouped minima, each joined back, so a hub's links
     are never gathered in one task.  Rounds are cut with ``checkpoint()`` and survive lost executors.
     """

@@ -138,6 +138,8 @@ def read_warc(files: DataFrame, split: int = 64 << 20, block: int = 1 << 20) ->
     """
     def read(ranges: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORDS.split(", ")]
+        table = lambda rows: pd.DataFrame(rows, columns=columns, dtype=object).astype(
+            {"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
         for batch in ranges:
             for path, start, end in batch.itertuples(index=False):
                 store, name = FileSystem.from_uri(path)
@@ -147,10 +149,10 @@ def read_warc(files: DataFrame, split: int = 64 << 20, block: int = 1 << 20) ->
                         rows.append(_parsed(record))
                         held += len(record)
                         if held > 16 * block:
-                            yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+                            yield table(rows)
                             rows, held = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+                    yield table(rows)
 
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split).cast("long")))
     ranges = files.filter("bytes > 0").select("path", starts.alias("start"), "bytes").select(
