@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import hand_over_fewer_rows
+
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _BITS = 21  # of a code point
@@ -46,7 +48,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400, sample: int = 4000) ->
     whole.  The result has at most ``size`` rows for each language and comes to the driver.  It is empty if nothing
     is labelled.
     """
-    labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
+    labelled = hand_over_fewer_rows(labelled).select("text", "lang").filter("text is not null and lang is not null")
     rates = {r.lang: min(1.0, sample / r["count"]) for r in labelled.groupBy("lang").count().collect()}
     if not rates:
         return pd.DataFrame({"lang": [], "code": [], "rank": []})
@@ -104,6 +106,6 @@ def identify_language(docs: DataFrame, profiles: pd.DataFrame, top: int = 300) -
     def closest(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.closest(t) for t in texts], columns=["lang", "score"])
 
-    docs = docs.drop("lang_pred", "score")
+    docs = hand_over_fewer_rows(docs.drop("lang_pred", "score"))
     return (docs.select("*", closest("text").alias("_closest"))
             .select(*docs.columns, F.col("_closest.lang").alias("lang_pred"), F.col("_closest.score").alias("score")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .rolling import powers, rolling_hashes
-from .storage import written
+from .storage import hand_over_fewer_rows, written
 from .suffixes import repeated_starts
 
 
@@ -55,7 +55,7 @@ def _segments(texts: list[bytes], length: int, table, chunk: int) -> Iterator[tu
         pieces = pieces[k:]
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, chunk: int = 1 << 20, bucket: int = 1 << 21) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, chunk: int = 1 << 19, bucket: int = 1 << 20) -> DataFrame:
     """Spans of the UTF-8 bytes of ``docs(doc_id, text)`` covered by strings of ``length`` bytes that occur twice.
 
     Returns ``text_key`` (MD5 of the text's bytes) and ``spans``, an array of ``start, end`` with maximal spans in
@@ -80,7 +80,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, chunk: int = 1 << 20, buc
                 yield pd.concat([ids, found], axis=1)
 
     key = ["anchor", "content", "n"]
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("binary").alias("bytes")).filter(
+    texts = hand_over_fewer_rows(docs).select(F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("binary").alias("bytes")).filter(
         F.octet_length("bytes") >= length).withColumn("text_key", F.unhex(F.md5("bytes")))
     runs = written(texts.select("row", "text_key", "bytes").mapInPandas(
         cut, "row long, text_key binary, start long, n long, anchor long, content long, loops boolean"), "runs")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .lattice import Lattice, Pieces
+from .storage import hand_over_fewer_rows
 
 
 
@@ -153,7 +154,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, smo
                 yield found.assign(text=found["ids"].map(pieces.decode)) if decode else found
 
     # Ids travel as text: pandas would turn a column of longs with nulls into floating-point numbers.
-    keyed = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"))
+    keyed = hand_over_fewer_rows(docs).select(F.col("doc_id").cast("string"), "text", F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"))
     drawn = keyed.mapInPandas(draw, "doc_id string, sample int, ids array<int>, log_prob double, log_inclusion double"
                               + ", text string" * decode)
     return drawn.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from .components import connected_components
-from .storage import written
+from .storage import hand_over_fewer_rows, written
 
 # Generator polynomial of the binary Golay code of length 23: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
 GENERATOR = 0b101011100011
@@ -130,14 +130,14 @@ def simhash_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     an empty table gives an empty result, and other columns are ignored.  Equal fingerprints are merged before the
     search, so a group of copies costs one row.
     """
-    rows = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")).checkpoint()
+    rows = hand_over_fewer_rows(docs).select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")).checkpoint()
     return rows.join(fingerprint_groups(rows), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """The row with the smallest ``doc_id`` of each group that :func:`simhash_groups` finds, all columns kept."""
-    marked = written(docs.select(F.struct(*docs.columns).alias("doc"), fingerprint(F.col("text"), shingle).alias("fp")), "marked")
+    marked = written(hand_over_fewer_rows(docs).select(F.struct(*docs.columns).alias("doc"), fingerprint(F.col("text"), shingle).alias("fp")), "marked")
     groups = fingerprint_groups(marked.select("doc.doc_id", "fp"))
     first = marked.join(groups.filter("first").select("fp"), "fp")
     order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "doc.text")

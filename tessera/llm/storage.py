@@ -23,3 +23,14 @@ def written(df: DataFrame, name: str = "table") -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hand_over_fewer_rows(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """Let Python workers take ``rows`` long texts at a time instead of Spark's default 10,000, and return ``df``.
+
+    This sets ``spark.sql.execution.arrow.maxRecordsPerBatch`` of the session, unless it differs from the default.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if conf.get(name) == "10000":
+        conf.set(name, str(rows))
+    return df
