@@ -106,6 +106,8 @@ def identify_language(docs: DataFrame, profiles: pd.DataFrame, top: int = 300) -
     def closest(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.closest(t) for t in texts], columns=["lang", "score"])
 
+    closest = closest.asNondeterministic()  # else a later filter on the result would evaluate it twice
+
     docs = hand_over_fewer_rows(docs.drop("lang_pred", "score"))
     return (docs.select("*", closest("text").alias("_closest"))
             .select(*docs.columns, F.col("_closest.lang").alias("lang_pred"), F.col("_closest.score").alias("score")))
