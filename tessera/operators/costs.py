@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 
 
 def average_cost_history(moves: DataFrame) -> DataFrame:
-    """Per product, the running average cost after each ERP receipt line with a date and quantity."""
+    """Per product, the running average cost after each ERP receipt line with a date and quantity.
+
+    Running sums have two levels: within each (product, hour), and over the hours' totals before it, so that a product
+    with a large share of the receipts isn't one sorted task.
+    """
     r = moves.filter(
         (F.col("data_origem") == "erp") & (F.col("tipo_operacao") == "E")
         & F.col("codproduto").isNotNull() & F.col("data_movimento").isNotNull()
         & F.col("quantidade").isNotNull() & F.col("valor_total").isNotNull()
-    ).select("codproduto", "data_movimento", "move_id", "quantidade", "valor_total")
-    w = Window.partitionBy("codproduto").orderBy("data_movimento", "move_id")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    qty = F.sum("quantidade").over(run)
-    value = F.sum(F.col("valor_total").cast("decimal(28,2)")).over(run)
-    avg = F.when(qty != 0, F.round(value.cast("double") / qty, 4))
-    return r.select(
-        "codproduto", F.col("data_movimento").alias("data_custo"),
-        F.row_number().over(w).cast("bigint").alias("ordem"), avg.alias("custo_medio"),
+    ).select("codproduto", "data_movimento", "move_id", "quantidade", F.col("valor_total").cast("decimal(28,2)"),
+             F.date_trunc("HOUR", "data_movimento").cast("timestamp_ntz").alias("_hour"))
+    hour = ["codproduto", "_hour"]
+    sums = {"_n": F.count(F.lit(1)), "_qty": F.sum("quantidade"), "_value": F.sum("valor_total")}
+    inside = (Window.partitionBy(*hour).orderBy("data_movimento", "move_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy("codproduto").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    totals = r.groupBy(*hour).agg(*[s.alias(c) for c, s in sums.items()])
+    totals = totals.select(*hour, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in sums])
+    rows = r.select(*hour, "data_movimento", *[s.over(inside).alias(c) for c, s in sums.items()]).join(totals, hour)
+    n, qty, value = (F.col(c) + F.col(f"{c}_before") for c in sums)
+    return rows.select(
+        "codproduto", F.col("data_movimento").alias("data_custo"), n.cast("bigint").alias("ordem"),
+        F.when(qty != 0, F.round(value.cast("double") / qty, 4)).alias("custo_medio"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.structs import flatten, newest
-from ..functions.times import wall_clock
+from ..functions.times import ts_lit, wall_clock
 from ..sources import documents as D
 from .typing import coerce_types, quarantine_rows
 
@@ -46,16 +46,19 @@ def marketplace_order_versions(docs: DataFrame) -> DataFrame:
     )
 
 
-def newest_orders(docs: DataFrame) -> DataFrame:
-    """The newest version of each order id: latest fetched_at, then largest doc_id."""
-    o = order_occurrences(docs).filter(F.col("o.id").isNotNull())
+def newest_orders(docs: DataFrame, without: tuple[str, ...]) -> DataFrame:
+    """The newest version of each order id: latest fetched_at, then largest doc_id.
+
+    Fields of the order named in ``without`` are dropped before the shuffle.
+    """
+    o = order_occurrences(docs).filter(F.col("o.id").isNotNull()).withColumn("o", F.col("o").dropFields(*without))
     return newest(o.withColumn("_id", F.col("o.id")), ["_id"], ["fetched_at", "doc_id", "position"])
 
 
 def order_headers(docs: DataFrame) -> DataFrame:
     """Newest order versions without payments, items and tags, flattened with '_' and typed."""
-    o = newest_orders(docs)
-    flat = flatten(o.select("o.*", "client_id"), drop=("payments", "order_items", "tags"))
+    o = newest_orders(docs, without=("payments", "order_items", "tags"))
+    flat = flatten(o.select("o.*", "client_id"))
     cols = ["id", "client_id", "status", "date_created", "date_closed", "last_updated", "total_amount",
             "currency_id", "buyer_id", "buyer_nickname", "seller_id", "shipping_id"]
     return coerce_types(flat.select(*cols), ORDER_SPEC)
@@ -63,7 +66,7 @@ def order_headers(docs: DataFrame) -> DataFrame:
 
 def order_items(docs: DataFrame) -> DataFrame:
     """One row per item line of each order's newest version."""
-    o = newest_orders(docs)
+    o = newest_orders(docs, without=("payments", "tags", "buyer", "seller", "shipping"))
     i = o.select(F.col("o.id").alias("order_id"), F.posexplode("o.order_items").alias("position", "it"))
     return i.select(
         "order_id", F.col("position").cast("int").alias("position"),
@@ -121,27 +124,23 @@ def shipments_raw(docs: DataFrame) -> DataFrame:
     return latest.drop("doc_id", "client_id", "fetched_at")
 
 
-def newest_shipments(docs: DataFrame) -> DataFrame:
-    """Newest version per shipment id by last_updated then doc_id (typed, flattened)."""
-    s = coerce_types(_flat_shipments(docs), SHIPMENT_SPEC).filter(F.col("id").isNotNull())
-    return newest(s, ["id"], ["last_updated", "doc_id"])
-
-
 def shipments_summary(docs: DataFrame) -> DataFrame:
     """One row per (client, order) with its shipment's status, tracking and two deadlines.
 
     The shipment id comes from the order's newest version (0 when missing);
     orders whose shipment never landed keep NULL shipment fields.
     """
-    o = newest(order_occurrences(docs).filter(F.col("o.id").isNotNull()),
-               ["client_id", F.col("o.id")], ["fetched_at", "doc_id", "position"])
-    o = o.select(F.col("client_id"), F.col("o.id").alias("_order"),
-                 F.coalesce(F.col("o.shipping.id"), F.lit(0).cast("bigint")).alias("_ship"))
-    s = newest_shipments(docs).select(
-        F.col("id").alias("_sid"), "status", "substatus", "tracking_number", "tracking_method",
-        "shipping_option_estimated_delivery_limit_date",
+    o = order_occurrences(docs).select(
+        "client_id", "fetched_at", "doc_id", "position", F.col("o.id").alias("_order"),
+        F.coalesce(F.col("o.shipping.id"), F.lit(0).cast("bigint")).alias("_ship"),
+    ).filter(F.col("_order").isNotNull())
+    o = newest(o, ["client_id", "_order"], ["fetched_at", "doc_id", "position"])
+    s = coerce_types(_flat_shipments(docs), SHIPMENT_SPEC).filter(F.col("id").isNotNull()).select(
+        F.col("id").alias("_sid"), "last_updated", "doc_id", "status", "substatus", "tracking_number",
+        "tracking_method", "shipping_option_estimated_delivery_limit_date",
         wall_clock("shipping_option_estimated_handling_limit_date").alias("_handling"),
     )
+    s = newest(s, ["_sid"], ["last_updated", "doc_id"])
     j = o.join(s, o["_ship"] == s["_sid"], "left")
     return j.select(
         F.col("client_id").alias("result_client_id"), F.col("_order").alias("result_order_id"),
@@ -155,6 +154,46 @@ def shipments_summary(docs: DataFrame) -> DataFrame:
     )
 
 
+def refresh_recent_orders(docs: DataFrame, run_at: dt.datetime, days: int = 7) -> DataFrame:
+    """Orders created in the ``days`` days before a run, each with the shipment to fetch again.
+
+    The window opens at midnight, ``days`` days before ``run_at``, and includes both ends.  Status and update time come
+    from the shipment's newest version landed so far (by last_updated, then order); they are NULL when none has landed,
+    as is the shipment id of orders that have none.
+    """
+    opens = dt.datetime.combine(run_at.date() - dt.timedelta(days), dt.time())
+    o = order_headers(docs).filter(F.col("date_created").between(ts_lit(opens), ts_lit(run_at)))
+    s = D.shipments(docs).select(
+        F.col("doc.id").alias("shipment_id"), F.col("doc.status").alias("shipment_status"),
+        wall_clock("doc.last_updated").alias("shipment_updated"), F.col("doc.order_id").alias("_order"), "doc_id",
+    ).filter(F.col("shipment_id").isNotNull())
+    s = newest(s, ["shipment_id"], ["shipment_updated", "_order", "doc_id"]).drop("_order", "doc_id")
+    o = o.select(F.col("id").alias("order_id"), "client_id", "status", "date_created",
+                 F.col("shipping_id").alias("shipment_id"))
+    return o.join(s, "shipment_id", "left").select(*o.columns, "shipment_status", "shipment_updated")
+
+
+def delivery_punctuality(docs: DataFrame) -> DataFrame:
+    """Shipments of each seller account by month of their promised limit: delivered in time, late, or not delivered.
+
+    Only a shipment's newest version counts (by last_updated, then doc_id), and only if it has a limit.
+    """
+    s = D.shipments(docs).select(
+        "client_id", "doc_id", F.col("doc.id").alias("_sid"), wall_clock("doc.last_updated").alias("_updated"),
+        wall_clock("doc.shipping_option.estimated_delivery_limit.date").alias("_limit"),
+        wall_clock("doc.status_history.date_delivered").alias("_delivered"),
+    ).filter(F.col("_sid").isNotNull())
+    s = newest(s, ["_sid"], ["_updated", "doc_id"]).filter(F.col("_limit").isNotNull())
+    counts = s.groupBy("client_id", F.trunc("_limit", "month").alias("mes")).agg(
+        F.count(F.lit(1)).alias("envios"),
+        F.count_if(F.col("_delivered") <= F.col("_limit")).alias("no_prazo"),
+        F.count_if(F.col("_delivered") > F.col("_limit")).alias("atrasadas"),
+        F.count_if(F.col("_delivered").isNull()).alias("nao_entregues"),
+    )
+    delivered = F.col("no_prazo") + F.col("atrasadas")
+    return counts.withColumn("pct_no_prazo", F.when(delivered > 0, 100.0 * F.col("no_prazo") / delivered))
+
+
 def reputation_summary(docs: DataFrame) -> DataFrame:
     """Each seller document's reputation level with its fetch time; identical rows once."""
     s = D.sellers(docs)

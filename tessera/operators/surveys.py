@@ -124,19 +124,38 @@ def run_status(outcomes: DataFrame) -> DataFrame:
                     "targets")
 
 
-def audit_anomalies(nps: DataFrame, audit: DataFrame) -> DataFrame:
+def nps_by_branch(nps: DataFrame) -> DataFrame:
+    """Net promoter score of each branch and month of creation: the share of scores from 9 less that of scores up to 6.
+
+    Missing scores and those outside 0 to 10 don't count; answers without a branch form a group of their own.
+    """
+    score = F.col("score")
+    counts = nps.filter(score.between(0, 10)).groupBy("filial", F.trunc("data_criacao", "month").alias("mes")).agg(
+        F.count(F.lit(1)).alias("respostas"), F.count_if(score >= 9).alias("promotores"),
+        F.count_if(score.between(7, 8)).alias("neutros"), F.count_if(score <= 6).alias("detratores"),
+    )
+    return counts.withColumn("nps", 100.0 * (F.col("promotores") - F.col("detratores")) / F.col("respostas"))
+
+
+def audit_anomalies(nps: DataFrame, audit: DataFrame, span: int = 1_000_000) -> DataFrame:
     """Failures found in the audit log: events dated before the key's previous event, and deleted keys.
 
-    The ordering check runs per key (partitioned by ``id_nps``); the deleted-key
-    check is an anti join against the current responses.
+    The ordering check runs in spans of ``span`` audit ids, so that a key with many
+    events isn't one sorted task; the first event of a span is held against the
+    key's last event before it.  The deleted-key check is an anti join against
+    the current responses.
     """
-    w = Window.partitionBy("id_nps").orderBy("auditid")
-    prev = F.lag("eventdate").over(w)
-    late = audit.select("id_nps", "auditid", "eventdate", prev.alias("_prev")).filter(
-        F.col("eventdate") < F.col("_prev")
+    keys = ["id_nps", "_span"]
+    events = audit.select("id_nps", "auditid", "eventdate", F.floor(F.col("auditid") / span).alias("_span"))
+    before = F.lag("_last").over(Window.partitionBy("id_nps").orderBy("_span"))
+    ends = events.groupBy(*keys).agg(F.max_by("eventdate", "auditid").alias("_last")).select(*keys, before.alias("_before"))
+    w = Window.partitionBy(*keys).orderBy("auditid")
+    events = events.withColumn("_prev", F.lag("eventdate").over(w)).withColumn("_at", F.row_number().over(w))
+    late = events.join(ends, keys).filter(
+        F.col("eventdate") < F.when(F.col("_at") == 1, F.col("_before")).otherwise(F.col("_prev"))
     ).select("id_nps", "auditid", "eventdate", F.lit("EVENT_OUT_OF_ORDER").alias("reason"))
-    keys = newest(audit.select("id_nps", "auditid", "eventdate"), ["id_nps"], ["auditid"])
-    gone = keys.join(nps.select("id_nps"), "id_nps", "left_anti").select(
+    last = newest(audit.select("id_nps", "auditid", "eventdate"), ["id_nps"], ["auditid"])
+    gone = last.join(nps.select("id_nps"), "id_nps", "left_anti").select(
         "id_nps", "auditid", "eventdate", F.lit("KEY_DELETED").alias("reason"))
     return late.unionByName(gone)
 

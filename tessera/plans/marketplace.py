@@ -61,6 +61,14 @@ def current_account_state(spark: SparkSession, root: str) -> DataFrame:
     return M.current_account_state(_docs(spark, root))
 
 
+def refresh_recent_orders(spark: SparkSession, root: str, run_at: dt.datetime = dt.datetime(2023, 12, 1)) -> DataFrame:
+    return M.refresh_recent_orders(_docs(spark, root), run_at)
+
+
+def delivery_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    return M.delivery_punctuality(_docs(spark, root))
+
+
 # Upsert keys of the synced tables.
 SYNC_UPSERTS = {
     "payments_summary": ("result_payment_id", "result_client_id", "result_order_id"),

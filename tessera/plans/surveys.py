@@ -44,6 +44,10 @@ def run_log_success(spark: SparkSession, root: str, cursor: int | None = None, r
     return S.run_log_success(S.changed_responses(nps, audit, cursor), run_ts, S.new_cursor(audit, cursor), job)
 
 
+def nps_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    return S.nps_by_branch(Tables(spark, root).nps_responses)
+
+
 def audit_failures(spark: SparkSession, root: str) -> DataFrame:
     return S.audit_anomalies(*_t(spark, root))
 

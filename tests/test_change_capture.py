@@ -8,7 +8,7 @@ import shutil
 
 import pytest
 
-from comparing import same_rows
+from comparing import duck, same_rows
 from tessera.operators import surveys as S
 from tessera.plans import surveys as P
 from tessera.sources import sinks
@@ -122,3 +122,12 @@ def test_stream_restart_matches_batch(spark, small, tmp_path):
     got = changes.current_targets(spark, out).collect()
     want = P.incremental_sync(spark, small).collect()
     same_rows(got, want)
+
+
+@pytest.mark.parametrize("span", [3, 1_000_000])
+def test_events_out_of_order_match_sql_whatever_the_span(spark, small, span):
+    nps, audit = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("nps_responses", "nps_audit"))
+    got = S.audit_anomalies(nps, audit, span).filter("reason = 'EVENT_OUT_OF_ORDER'").select("auditid").collect()
+    same_rows(got, duck(small, """
+        SELECT auditid FROM nps_audit
+        QUALIFY eventdate < lag(eventdate) OVER (PARTITION BY id_nps ORDER BY auditid)"""))

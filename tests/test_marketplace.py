@@ -19,6 +19,7 @@ from tessera.sources import sinks
 
 @pytest.mark.parametrize("name", [
     "marketplace_order_versions", "payments_summary", "order_page_coverage", "reputation_summary",
+    "refresh_recent_orders", "delivery_punctuality",
 ])
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_matches_sql(spark, request, name, folder):

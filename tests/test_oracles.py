@@ -13,6 +13,7 @@ QUERIES = {
     "changed_responses": surveys.changed_responses,
     "changed_emails": surveys.changed_emails,
     "incremental_sync": surveys.incremental_sync,
+    "nps_by_branch": surveys.nps_by_branch,
     "quarantine_positions": snapshots.quarantine_positions,
     "report_gmv": reports.report_gmv,
     "report_handling": reports.report_handling,
