@@ -210,15 +210,13 @@ def charge_line(
     )
 
 
-def taxed(lines: DataFrame, taxes: DataFrame, group: str) -> DataFrame:
-    """Attach the branch's tax rules of ``group``; one line per rule, NULL tax when none.
+def taxed(lines: DataFrame, taxes: DataFrame) -> DataFrame:
+    """Attach the branch's tax rules of each line's ``_group``; one line per rule, NULL tax when none.
 
     Tax = base × rate / 100 and total = base + tax, both exact until rounded.
     """
-    t = taxes.filter(norm("grupo") == group.upper()).select(
-        F.col("numfilial").alias("_t_filial"), "imposto", "unidadeimposto",
-    )
-    j = lines.join(F.broadcast(t), lines["NUM_FILIAL"] == t["_t_filial"], "left")
+    t = taxes.select(F.col("numfilial").alias("_t_filial"), norm("grupo").alias("_t_group"), "imposto", "unidadeimposto")
+    j = lines.join(F.broadcast(t), (lines["NUM_FILIAL"] == t["_t_filial"]) & (lines["_group"] == t["_t_group"]), "left")
     tax = F.when(F.col("_t_filial").isNotNull(), percent_of(F.col("_base"), F.coalesce("imposto", zero_rate())))
     return j.select(
         *[c for c in lines.columns],
@@ -238,6 +236,15 @@ def untaxed(lines: DataFrame) -> DataFrame:
     )
 
 
+def billed(lines: DataFrame, taxes: DataFrame | None, group: str) -> DataFrame:
+    """The finished lines of a charge that bears the taxes of ``group``.
+
+    Without ``taxes`` the lines stay open, so that the close can tax and finish those of all charges at once.
+    """
+    lines = lines.withColumn("_group", F.lit(group.upper()))
+    return lines if taxes is None else finish(taxed(lines, taxes))
+
+
 def finish(lines: DataFrame) -> DataFrame:
     """Round once and lay out the 22 charge columns (plus the period start for partitioning)."""
     base = F.col("_base")
@@ -392,7 +399,7 @@ def _commission_lines(df: DataFrame, params: CloseParams, regra: str, subregra:
 # --------------------------------------------------------------------------- charges
 
 
-def charge_storage_peak(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+def charge_storage_peak(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
     """Peak day's positions per branch and type times the ARMZ/LC_PDR price, ARMZ tax."""
     d = daily_positions(t.wms_positions, t.branches, params.periods).filter(F.col("tipo").isNotNull())
     w = Window.partitionBy("p_start", "p_end", "numfilial", "tipo").orderBy(
@@ -409,7 +416,7 @@ def charge_storage_peak(t: CloseInputs, params: CloseParams, taxes: DataFrame) -
         unidade=F.col("unit"), base=times(F.col("qtde"), F.coalesce("price", zero_rate())),
         datapico=F.col("datainclusao"),
     )
-    return finish(taxed(lines, taxes, "ARMZ"))
+    return billed(lines, taxes, "ARMZ")
 
 
 def _handling_sums(t: CloseInputs, params: CloseParams, by_class: bool, absolute: bool) -> DataFrame:
@@ -423,7 +430,7 @@ def _handling_sums(t: CloseInputs, params: CloseParams, by_class: bool, absolute
     return sums.select(*[c for c in sums.columns if c not in HANDLING_MEASURES], F.inline(measures))
 
 
-def charge_handling_by_weight(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+def charge_handling_by_weight(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
     """Absolute handling units per branch, weight class and measure times MOV/MOV_PDR, MOV tax."""
     s = _handling_sums(t, params, by_class=True, absolute=True)
     r = branch_rules(t.billing_rules, t.branches, "MOV", "MOV_PDR").select(
@@ -437,10 +444,10 @@ def charge_handling_by_weight(t: CloseInputs, params: CloseParams, taxes: DataFr
         valortotal=None, preco=F.col("price"), unidade=F.col("unit"),
         base=times(F.col("unidades"), F.coalesce("price", zero_rate())),
     )
-    return finish(taxed(lines, taxes, "MOV"))
+    return billed(lines, taxes, "MOV")
 
 
-def charge_handling_flat(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+def charge_handling_flat(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
     """Absolute handling units per branch and measure times MOV/MOV_SC, MOV tax."""
     s = _handling_sums(t, params, by_class=False, absolute=True)
     r = branch_rules(t.billing_rules, t.branches, "MOV", "MOV_SC").select(
@@ -452,7 +459,7 @@ def charge_handling_flat(t: CloseInputs, params: CloseParams, taxes: DataFrame)
         descricao=F.col("item"), quantidade=F.col("unidades"), valortotal=None, preco=F.col("price"),
         unidade=F.col("unit"), base=times(F.col("unidades"), F.coalesce("price", zero_rate())),
     )
-    return finish(taxed(lines, taxes, "MOV"))
+    return billed(lines, taxes, "MOV")
 
 
 def charge_handling_signed(t: CloseInputs, params: CloseParams) -> DataFrame:
@@ -548,7 +555,7 @@ def _std_line(df: DataFrame, params: CloseParams, quantidade, valortotal, base)
     )
 
 
-def charge_support_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+def charge_support_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
     """Sum of SAC/SAC_FX prices per branch, item, price and unit; SAC tax."""
     r = _rule_periods(t, params, "SAC", "SAC_FX")
     g = r.groupBy("p_start", "p_end", "numfilial", "item", "price", "unit").agg(
@@ -556,21 +563,21 @@ def charge_support_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame)
         F.sum(F.coalesce("price", zero_rate())).alias("_sum"),
     )
     lines = _std_line(g, params, None, F.col("_sum"), F.col("_sum"))
-    return finish(taxed(lines, taxes, "SAC"))
+    return billed(lines, taxes, "SAC")
 
 
-def charge_platform_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+def charge_platform_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
     """One line per VTEX/AA_FIXO rule at its price; VTEX tax."""
     r = _rule_periods(t, params, "VTEX", "AA_FIXO")
     lines = _std_line(r, params, None, None, F.coalesce("price", zero_rate()))
-    return finish(taxed(lines, taxes, "VTEX"))
+    return billed(lines, taxes, "VTEX")
 
 
-def charge_reimbursement(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+def charge_reimbursement(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
     """One unit at the REEMBOLSO/RMB_PDR price; a NULL price stays NULL; RMB tax."""
     r = _rule_periods(t, params, "REEMBOLSO", "RMB_PDR")
     lines = _std_line(r, params, F.lit(1), None, F.col("price"))
-    return finish(taxed(lines, taxes, "RMB"))
+    return billed(lines, taxes, "RMB")
 
 
 def _order_share(t: CloseInputs, params: CloseParams, taxes: DataFrame | None, subrule: str,
@@ -590,15 +597,17 @@ def _order_share(t: CloseInputs, params: CloseParams, taxes: DataFrame | None, s
     lines = _std_line(j, params, None, F.col("_v"), base)
     if group is None:
         return lines
-    return finish(taxed(lines, taxes, group))
+    return billed(lines, taxes, group)
 
 
-def charge_telesales(t: CloseInputs, params: CloseParams, taxes: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def charge_telesales(t: CloseInputs, params: CloseParams, taxes: DataFrame | None,
+                     totals: DataFrame | None = None) -> DataFrame:
     """Percentage of live telesales-coupon orders of the rule's client account; SAC tax."""
     return _order_share(t, params, taxes, "SAC_TVGMV", "SAC", "client", totals)
 
 
-def charge_revenue_share(t: CloseInputs, params: CloseParams, taxes: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def charge_revenue_share(t: CloseInputs, params: CloseParams, taxes: DataFrame | None,
+                         totals: DataFrame | None = None) -> DataFrame:
     """Percentage of the branch's live storefront order value; VTEX tax."""
     return _order_share(t, params, taxes, "RVS_PDR", "VTEX", "account", totals)
 
@@ -613,14 +622,15 @@ def charge_revenue_share_untaxed(t: CloseInputs, params: CloseParams, totals: Da
     )
 
 
-def charge_per_seller(t: CloseInputs, params: CloseParams, taxes: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def charge_per_seller(t: CloseInputs, params: CloseParams, taxes: DataFrame | None,
+                      totals: DataFrame | None = None) -> DataFrame:
     """Distinct sellers of the branch's live orders times the VTEX/WTL_PDR price; VTEX tax."""
     totals = totals if totals is not None else live_order_totals(
         t.storefront_orders, params.periods, params.live_statuses)
     r = branch_rules(t.billing_rules, t.branches, "VTEX", "WTL_PDR")
     j = r.join(totals, norm(r["nomefilialvtex"]) == totals["account"], "inner").filter(F.col("orders") > 0)
     lines = _std_line(j, params, F.col("sellers"), None, times(F.col("sellers"), F.coalesce("price", zero_rate())))
-    return finish(taxed(lines, taxes, "VTEX"))
+    return billed(lines, taxes, "VTEX")
 
 
 def _with_form(t: CloseInputs, params: CloseParams, mainrule: str, subrule: str,
@@ -639,12 +649,12 @@ def _is_yes(c: str) -> Column:
     return F.coalesce(norm(c) == "SIM", F.lit(False))
 
 
-def _form_quantity_charge(t: CloseInputs, params: CloseParams, taxes: DataFrame, mainrule: str, subrule: str,
+def _form_quantity_charge(t: CloseInputs, params: CloseParams, taxes: DataFrame | None, mainrule: str, subrule: str,
                           flag: str, count: str, group: str, forms: DataFrame | None) -> DataFrame:
     j = _with_form(t, params, mainrule, subrule, forms)
     q = F.when(_is_yes(flag), F.col(count)).otherwise(F.lit(0))
     lines = _std_line(j, params, q, None, times(q, F.coalesce("price", zero_rate())))
-    return finish(taxed(lines, taxes, group))
+    return billed(lines, taxes, group)
 
 
 def charge_support_overtime(t, params, taxes, forms=None) -> DataFrame:
@@ -667,10 +677,10 @@ def charge_reversal(t, params, taxes, forms=None) -> DataFrame:
     j = _with_form(t, params, "ESTORNO", "EST_PDR", forms)
     q = F.when(_is_yes("id_estornos"), F.lit(1)).otherwise(F.lit(0))
     lines = _std_line(j, params, q, None, times(q, F.coalesce("price", zero_rate())))
-    return finish(taxed(lines, taxes, "RMB"))
+    return billed(lines, taxes, "RMB")
 
 
-def charge_saturday_shifts(t: CloseInputs, params: CloseParams, taxes: DataFrame, forms=None) -> DataFrame:
+def charge_saturday_shifts(t: CloseInputs, params: CloseParams, taxes: DataFrame | None, forms=None) -> DataFrame:
     """Blocks of Saturday orders from the latest form times the block price; CADPROD tax.
 
     Where a client has several block sizes or prices, the largest counts.
@@ -701,7 +711,7 @@ def charge_saturday_shifts(t: CloseInputs, params: CloseParams, taxes: DataFrame
         descricao=F.lit("Trabalho aos Sabados"), quantidade=q, valortotal=None, preco=F.col("_block_price"),
         unidade=F.lit("R$"), base=times(q, F.col("_block_price")),
     )
-    return finish(taxed(lines, taxes, "CADPROD"))
+    return billed(lines, taxes, "CADPROD")
 
 
 # --------------------------------------------------------------------------- the close
@@ -718,40 +728,40 @@ CLOSE_CHARGES = (
 def close_lines(t: CloseInputs, params: CloseParams) -> DataFrame:
     """Every charge line of every branch and period, before default filling.
 
-    Shared bases (tax rates, latest forms, live order totals, ticket totals)
-    are built once and referenced by several charges; Spark reuses their
-    exchanges instead of rescanning.
+    Shared bases (latest forms, live order totals, ticket totals) are built
+    once and referenced by several charges; Spark reuses their exchanges
+    instead of rescanning.  All taxed charges meet the tax rates in one join.
     """
-    taxes = branch_tax_rates(t.billing_rules, t.branches)
     forms = latest_forms(t.forms, params.periods)
     orders = live_order_totals(t.storefront_orders, params.periods, params.live_statuses)
     ticket = ticket_channel_totals(t.erp_invoices, params)
-    parts = [
-        charge_storage_peak(t, params, taxes),
-        charge_handling_by_weight(t, params, taxes),
-        charge_handling_flat(t, params, taxes),
+    open_lines = [
+        charge_storage_peak(t, params, None),
+        charge_handling_by_weight(t, params, None),
+        charge_handling_flat(t, params, None),
+        charge_support_fixed(t, params, None),
+        charge_telesales(t, params, None, orders),
+        charge_support_overtime(t, params, None, forms),
+        charge_platform_fixed(t, params, None),
+        charge_revenue_share(t, params, None, orders),
+        charge_per_seller(t, params, None, orders),
+        charge_product_setup(t, params, None, forms),
+        charge_saturday_shifts(t, params, None, forms),
+        charge_stock_count(t, params, None, forms),
+        charge_reimbursement(t, params, None),
+        charge_reversal(t, params, None, forms),
+    ]
+    commissions = [
         charge_gmv_per_invoice(t, params),
         charge_gmv_ticket_site(t, params, ticket),
         charge_gmv_ticket_marketplace(t, params, ticket),
         charge_gmv_ticket_mf(t, params, ticket),
         charge_gmv_volume(t, params),
-        charge_support_fixed(t, params, taxes),
-        charge_telesales(t, params, taxes, orders),
-        charge_support_overtime(t, params, taxes, forms),
-        charge_platform_fixed(t, params, taxes),
-        charge_revenue_share(t, params, taxes, orders),
-        charge_per_seller(t, params, taxes, orders),
-        charge_product_setup(t, params, taxes, forms),
-        charge_saturday_shifts(t, params, taxes, forms),
-        charge_stock_count(t, params, taxes, forms),
-        charge_reimbursement(t, params, taxes),
-        charge_reversal(t, params, taxes, forms),
     ]
-    # every part is laid out by finish() in the same column order, so a
-    # positional union is exact and avoids re-resolving names at every step
-    names = [n for n, _ in CHARGE_COLUMNS]
-    assert all(p.columns == names for p in parts)
-    return reduce(DataFrame.union, parts)
+    # charge_line() and finish() fix the column order, so positional unions
+    # are exact and avoid re-resolving names at every step
+    taxes = branch_tax_rates(t.billing_rules, t.branches)
+    return reduce(DataFrame.union, [finish(taxed(reduce(DataFrame.union, open_lines), taxes)), *commissions])
 
 
 def monthly_close(t: CloseInputs, params: CloseParams) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 # Settings that every job relies on: ANSI arithmetic, adaptive execution with
 # skew handling, and a session time zone that never shifts wall-clock stamps.
+# Noting the caller of every column expression would slow large plans' building.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
