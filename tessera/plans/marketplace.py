@@ -6,9 +6,9 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import marketplace as M
+from ..sources import documents as D
 from ..sources import sinks
 from ..sources.tables import Tables
 
@@ -83,41 +83,39 @@ def sync_tables(docs: DataFrame) -> dict[str, DataFrame]:
     return {name: getattr(M, name)(docs) for name in (*SYNC_UPSERTS, *SYNC_APPENDS)}
 
 
-def marketplace_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts per synced table for the landed documents (the plan of :func:`run_marketplace_sync`)."""
-    parts = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table"), "rows")
-        for name, df in sync_tables(_docs(spark, root)).items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+def marketplace_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sync the landed documents into ``out``, by default a new folder below the checkpoint folder.
+
+    Returns how many rows each table was given.
+    """
+    written = run_marketplace_sync(spark, root, out or sinks.scratch_path(spark, "marketplace"))
+    return spark.createDataFrame(list(written.items()), "table string, rows bigint").coalesce(1)
 
 
 def run_marketplace_sync(spark: SparkSession, root: str, out: str,
                          run_ts: dt.datetime | None = None) -> dict[str, int]:
-    """Parse the landed documents, upsert the payment and shipment tables, append reputation history.
+    """Parse the landed documents once, upsert the payment and shipment tables, append reputation history.
 
     Empty extracts leave their tables untouched, and history rows that an
     earlier run appended are not added again.  Payment values that fail
     typing are appended to ``payments_attention``.  Returns rows written per table.
     """
-    docs = _docs(spark, root)
+    parsed = sinks.scratch_path(spark, "documents")
+    D.with_parsed_bodies(_docs(spark, root)).write.parquet(parsed)
+    docs = spark.read.parquet(parsed)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     written = {}
     for name, df in sync_tables(docs).items():
         path = os.path.join(out, name)
-        df = df.checkpoint(eager=True)
-        n = df.count()
-        written[name] = n
-        if n == 0:
+        known = sinks.read_if_exists(spark, path) if name in SYNC_APPENDS else None
+        df = (df if known is None else df.exceptAll(known.select(*df.columns))).checkpoint(eager=True)
+        written[name] = df.count()
+        if written[name] == 0:
             continue
         if name in SYNC_UPSERTS:
             sinks.upsert(df, path, SYNC_UPSERTS[name])
         else:
-            known = sinks.read_if_exists(spark, path)
-            sinks.write_append(df if known is None else df.exceptAll(known.select(*df.columns)), path)
+            sinks.write_append(df, path)
     bad = M.payments_quarantine(docs, run_ts)
     sinks.write_if_nonempty(bad, os.path.join(out, "payments_attention"), mode="append")
     return written

@@ -65,20 +65,31 @@ SHIPMENT_TIMES = (
 META = ("doc_id", "client_id", "page_offset", "fetched_at")
 
 
-def parse_bodies(docs: DataFrame, doc_type: str, schema: str) -> DataFrame:
+BODIES = {"orders_page": ORDERS_PAGE, "shipment": SHIPMENT, "seller": SELLER}
+
+
+def with_parsed_bodies(docs: DataFrame) -> DataFrame:
+    """Documents with their bodies parsed, each in a column named for its type.
+
+    Write the result and pass it on in place of ``docs`` when several tables are made from the same documents.
+    """
+    return docs.select("doc_type", *META, *(
+        F.when(F.col("doc_type") == name, F.from_json("body", schema)).alias(name) for name, schema in BODIES.items()))
+
+
+def parse_bodies(docs: DataFrame, doc_type: str) -> DataFrame:
     """Docs of one type with the body parsed as ``doc`` (the filter reaches the scan)."""
-    return docs.filter(F.col("doc_type") == doc_type).select(
-        *META, F.from_json("body", schema).alias("doc"),
-    )
+    body = F.col(doc_type) if doc_type in docs.columns else F.from_json("body", BODIES[doc_type])
+    return docs.filter(F.col("doc_type") == doc_type).select(*META, body.alias("doc"))
 
 
 def orders_pages(docs: DataFrame) -> DataFrame:
-    return parse_bodies(docs, "orders_page", ORDERS_PAGE)
+    return parse_bodies(docs, "orders_page")
 
 
 def shipments(docs: DataFrame) -> DataFrame:
-    return parse_bodies(docs, "shipment", SHIPMENT)
+    return parse_bodies(docs, "shipment")
 
 
 def sellers(docs: DataFrame) -> DataFrame:
-    return parse_bodies(docs, "seller", SELLER)
+    return parse_bodies(docs, "seller")

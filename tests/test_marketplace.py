@@ -87,6 +87,29 @@ def test_newest_versions_and_summaries(spark):
     assert cov["S2"].page_total == 0 and cov["S2"].complete
 
 
+def test_raw_tables(spark):
+    docs = _docs(spark)
+    pay, = M.payments_raw(docs).collect()
+    assert (pay["id"], pay["order_id"], pay["status"], pay["date_approved"]) == (900, 1, "approved", dt.datetime(2023, 11, 12, 1, 2, 3))
+    ship, = M.shipments_raw(docs).collect()
+    assert (ship["id"], ship["status"], ship["last_updated"]) == (50, "shipped", dt.datetime(2023, 11, 11))
+    seller, = M.reputation_raw(docs).collect()
+    assert (seller["seller_reputation_level_id"], seller["result_date"]) == ("5_green", "10/11/2023 08:00:00")
+
+
+def test_sync_writes_every_table_and_adds_no_history_twice(spark, tmp_path):
+    docs, root, out = _docs(spark), str(tmp_path), str(tmp_path / "out")
+    docs.write.parquet(f"{root}/marketplace_docs.parquet")
+    first, again = ({r["table"]: r["rows"] for r in P.marketplace_sync(spark, root, out).collect()} for _ in range(2))
+    upserted = {"payments_summary": 1, "shipments_summary": 2, "payments_raw": 1, "shipments_raw": 1}
+    assert first == upserted | {"reputation_summary": 1, "reputation_raw": 1}
+    assert again == upserted | {"reputation_summary": 0, "reputation_raw": 0}
+    for name, df in P.sync_tables(docs).items():
+        path = os.path.join(out, name)
+        kept = sinks.read_table_at(spark, path) if name in P.SYNC_UPSERTS else spark.read.parquet(path)
+        same_rows(kept.select(*df.columns).collect(), df.collect())
+
+
 def test_flatten_rejects_collisions(spark):
     schema = T.StructType([
         T.StructField("a", T.StructType([T.StructField("b_c", T.StringType())])),
