@@ -100,7 +100,9 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     is stored under three keys and looks under all keys within one bit.  Joined pairs are verified bit by bit.
     """
     golay_keys = pandas_udf(_golay_keys, "own array<int>, probing array<int>")
-    keyed = prints.select("fp", golay_keys("fp").alias("k")).checkpoint()
+    # A set number of partitions: Spark would merge these small rows into few tasks, though their keys take long.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.select("fp").repartition(tasks, "fp").select("fp", golay_keys("fp").alias("k")).checkpoint()
     stored = keyed.select(F.col("fp").alias("a"), F.explode("k.own").alias("key"))
     probes = keyed.select(F.col("fp").alias("b"), F.explode("k.probing").alias("key"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE)
