@@ -36,8 +36,9 @@ def remove_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn so that sources, languages and topics approach their target shares."""
-    return mix_documents(docs, MIX).select(*COLUMNS)
+    """Documents drawn so that sources, languages and topics approach their target shares; each row is one use."""
+    uses = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return mix_documents(docs, MIX).withColumn("use", uses).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

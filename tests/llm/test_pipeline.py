@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
-from corpus_pipeline import COLUMNS, STAGES, run
+from corpus_pipeline import COLUMNS, STAGES, mix_sources, run
+from tessera.llm.queries import MIX
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabulary files")
@@ -17,3 +19,18 @@ def test_stages_keep_the_columns_and_encode(spark, odd):
         assert docs.columns == list(COLUMNS)
     encoded = run(spark, odd)
     assert {r.sample for r in encoded.select("sample").distinct().collect()} == {0, 1}
+
+
+def test_mixed_documents_have_the_target_shares(spark):
+    rows = []  # made-up documents of 20 words: few books, little Estonian and few texts on software
+    for i in range(6000):
+        text = "w " * 19 + ("http" if i % 13 == 0 else "w")
+        rows.append((i, text, "et" if i % 17 == 0 else "en", "books" if i % 11 == 0 else "web", len(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = mix_sources(spark, docs, "").collect()
+    assert abs(len(mixed) / len(rows) - 1) < 0.03
+    for name, value in (("source", lambda r: r[3]), ("topic", lambda r: "http" in r[1]), ("lang", lambda r: r[2])):
+        before, after = Counter(map(value, rows)), Counter(value((r.doc_id, r.text, r.lang, r.source)) for r in mixed)
+        total = sum(n ** MIX[name] for n in before.values())
+        for key, n in before.items():
+            assert abs(after[key] / len(mixed) - n ** MIX[name] / total) < 0.02
