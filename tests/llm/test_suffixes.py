@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
+import tempfile
+import uuid
 
 import numpy as np
 
-from tessera.llm.repeats import remove_repeats
+from tessera.llm import repeats
+from tessera.llm.repeats import remove_repeats, repeated_spans
 from tessera.llm.suffixes import repeated_starts, suffix_order
 
 
@@ -62,6 +66,33 @@ def test_documents_lose_what_brute_force_finds(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_a_common_line_does_not_fill_one_bucket(spark, monkeypatch):
+    rng = random.Random(4)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line, longer = prose(20), prose(60)
+    texts = [prose(110) + line + prose(110) for _ in range(150)] + [prose(90) + longer + prose(90) for _ in range(150)]
+    texts += [texts[3][60:200] + prose(50), prose(50) + texts[200][40:190], texts[5], texts[5], "q" * 101, "q" * 100,
+              *("xyz" * n for n in range(40, 70))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder, sort = tempfile.mkdtemp(), repeats.repeated_starts
+
+    def measured(text, usable, length):
+        with open(os.path.join(folder, str(uuid.uuid4())), "w") as f:
+            f.write(str(len(text)))
+        return sort(text, usable, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", measured)
+    found = {bytes(r.text_key): [(s.start, s.end) for s in r.spans]
+             for r in repeated_spans(docs, length=100, bucket=4000).collect()}
+    want = brute([t.encode() for t in texts], 100)
+    for t, (gone, n, kept) in zip(texts, want):
+        spans = found.get(hashlib.md5(t.encode()).digest(), [])
+        left = "".join(t[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(s for s, _ in spans), len(t)]))
+        assert (sum(e - s for s, e in spans), len(spans), hashlib.sha256(left.encode()).hexdigest()) == (gone, n, kept)
+    sizes = [int(open(os.path.join(folder, name)).read()) for name in os.listdir(folder)]
+    assert sizes and max(sizes) < 5 * 4000
+
+
 def test_nothing_to_remove(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(docs).count() == 0
