@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,8 +39,8 @@ class Pieces:
         trie, piece = {}, [-1]
         for i in usual:
             node = 0
-            if SPACE in names[i][1:]:
-                continue  # every blank begins a word of its own
+            if SPACE in names[i].lstrip(SPACE):
+                continue  # a blank after other characters begins a new word
             for c in map(ord, names[i]):
                 if node << _CHAR | c not in trie:
                     trie[node << _CHAR | c] = len(piece)
@@ -57,8 +58,14 @@ class Pieces:
         return b"".join(map(self.bytes_.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def split_words(text: str) -> list[str]:
+    """Words of a text, each with all blanks before it but one; the first word has one blank more than the text."""
+    text = " " + text
+    return re.findall(" ( *[^ ]*)", text) if "  " in text else text[1:].split(" ")
+
+
 class Lattice:
-    """All segmentations of some distinct words, weighted so that those of each word sum to 1.
+    """All segmentations of some distinct words, each after a blank, weighted so that those of each word sum to 1.
 
     Nodes are the gaps between characters, numbered by their distance from the end of the word.  The edges of a node
     are consecutive.
@@ -66,15 +73,14 @@ class Lattice:
 
     def __init__(self, words: list[str], pieces: Pieces):
         self.pieces = pieces
-        text = "".join(f"{SPACE}{w}\x00" for w in words)
+        text = "".join(f" {w}\x00" for w in words)
         chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         length = np.fromiter(map(len, words), np.int64, len(words)) + 2
         self.first = np.cumsum(length) - length  # node before each word
         last = self.first + length - 1
         left = np.repeat(last, length) - np.arange(len(chars))  # characters up to the end of the word
-        inner = np.ones(len(chars), bool)
-        inner[self.first] = False
-        plain = ~(inner & (chars == ord(SPACE)))  # a written U+2581 isn't a blank
+        plain = chars != ord(SPACE)  # a written U+2581 isn't a blank
+        symbols = np.where(chars == ord(" "), ord(SPACE), chars)
         narrow = left.astype(np.uint16) if left[self.first].max(initial=0) < 1 << 16 else left
         order = np.argsort(narrow, kind="stable")
         number = np.empty_like(order)  # nodes at the ends of words come first, so that sums over paths can be built up
@@ -92,7 +98,7 @@ class Lattice:
             here = at + step
             open_ = (left[at] > step) & plain[here]
             at, node, here = at[open_], node[open_], here[open_]
-            key = node << _CHAR | chars[here]
+            key = node << _CHAR | symbols[here]
             found = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
             known = pieces.keys[found] == key
             at, node, step = at[known], pieces.nodes[found[known]], step + 1

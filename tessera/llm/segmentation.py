@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .lattice import Lattice, Pieces
+from .lattice import Lattice, Pieces, split_words
 from .storage import hand_over_fewer_rows
 
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7], np.uint64)
@@ -134,12 +134,12 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, smo
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = load_pieces(model_file, smoothing)
         for batch in batches:
-            sizes = np.array([1 if t is None else t.count(" ") + 1 for t in batch["text"]])
+            sizes = np.array([1 if t is None else len(split_words(t)) for t in batch["text"]])
             group = (np.cumsum(sizes) - 1) // batch_words
             for g in np.unique(group):
                 rows = np.flatnonzero(group == g)
                 words, distinct = pd.factorize(np.array(
-                    [w for t in batch["text"].iloc[rows] for w in (t or "").split(" ")], object))
+                    [w for t in batch["text"].iloc[rows] for w in split_words(t or "")], object))
                 lattice = Lattice(distinct.tolist(), pieces)
                 split = np.split(words, np.cumsum(sizes[rows])[:-1])
                 keys = batch["key"].to_numpy("int64")[rows].view(np.uint64)

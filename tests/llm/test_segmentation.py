@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.lattice import Lattice
+from tessera.llm.lattice import SPACE, Lattice, split_words
 from tessera.llm.segmentation import decode_segmentations, draw_paths, load_pieces, sample_segmentations
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -47,8 +48,23 @@ def test_every_segmentation_is_found_once():
     assert all(q == 0 for _, q in found)
 
 
+def test_runs_of_blanks_use_their_pieces():
+    model = SentencePieceProcessor(model_file=MODEL)
+    names = map(model.id_to_piece, range(model.get_piece_size()))
+    runs = {i: len(name) for i, name in enumerate(names) if len(name) > 1 and set(name) == {SPACE}}
+    assert runs
+    pieces = load_pieces(MODEL, 1.0)
+    for piece, blanks in runs.items():
+        text = "b" + " " * blanks + "c"
+        lattice = Lattice(split_words(text), pieces)
+        assert piece in lattice.code
+        for search in draw_paths(lattice, [np.array([0, 1])] * 20, [np.uint64(k) for k in range(20)], 2):
+            assert all(pieces.decode(lattice.ids(path)) == text for path, *_ in search.results())
+
+
 def test_round_trip(spark):
-    texts = ["The  theatre\nof\tthe straße — 日本 \U0001f600 ", " x", "", None, "▁ ▁a", "a" * 3000, "same", "same", "\x00"]
+    texts = ["The  theatre\nof\tthe straße — 日本 \U0001f600 ", " x", "", None, "▁ ▁a", "a" * 3000, "same", "same", "\x00",
+             "  if x:\n    return  1   ", "   "]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(6, "same", "y")],
                                  "doc_id long, text string, ids string")
     rows = decode_segmentations(sample_segmentations(docs, MODEL, samples=3), MODEL).collect()
