@@ -1,4 +1,4 @@
-"""Text-preparation jobs over a folder of tables (``documents``, ``pages``, ``embeddings``)."""
+"""Text-preparation jobs over a folder of tables (``documents``, ``pages``, ``embeddings``, ``conversations``)."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .backoff import backoff_scores
+from .byte_pairs import encode_texts
+from .importance import importance_sample
 from .language import identify_language, learn_profiles
 from .mixing import mix_documents
+from .prefix_trie import prefix_trie
 from .quality_rules import quality_verdicts
 from .repeats import remove_repeats
 from .segmentation import sample_segmentations
@@ -36,10 +39,12 @@ MIX = {"source": 0.7, "topic": 0.8, "lang": 0.6}
 
 # The vocabulary below TOKENIZER_DIR that documents are segmented with.
 VOCABULARY = "piece_bpe_32k.model"
+# The vocabulary below TOKENIZER_DIR that documents are encoded with.
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,3 +106,20 @@ def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stupid-backoff score of every document under trigram counts of the whole corpus."""
     return backoff_scores(read_table(spark, sf_dir, "documents"), order=3)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of the token ids of every document and of the text that they decode to."""
+    encoded = encode_texts(read_table(spark, sf_dir, "documents"), vocabulary_path(BYTE_VOCABULARY), decode=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weights of all documents towards the benchmark's texts, and the tenth that is drawn by them."""
+    return importance_sample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, rebuilt with up to five first turns of the first one of their hundred."""
+    conv = F.col("conv_id")
+    return prefix_trie(read_table(spark, sf_dir, "conversations"), base=conv - conv % 100, head=F.crc32(conv.cast("string")) % 6)
