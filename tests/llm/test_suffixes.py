@@ -60,10 +60,22 @@ def test_documents_lose_what_brute_force_finds(spark):
              near[:150] + "X" + near[151:], "", None, "short", "ab" * 150, "q" * 101, prose(30) * 3, "q" * 99, "ü" * 70]
     rows = [(i, t, "x", "y") for i, t in enumerate(texts)] + [(4, near, "x", "y"), (None, near, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, kept string")
-    got = [(r.doc_id, sum(s.end - s.start for s in r.spans), len(r.spans), hashlib.sha256(r.kept).hexdigest())
-           for r in remove_repeats(docs, length=100).collect()]
     want = [(r[0], *b) for r, b in zip(rows, brute([(r[1] or "").encode() for r in rows], 100))]
-    assert sorted(got, key=str) == sorted(want, key=str)
+    for most in (0, 1000):  # spans that are shuffled to their texts, and broadcast
+        got = [(r.doc_id, sum(s.end - s.start for s in r.spans), len(r.spans), hashlib.sha256(r.kept).hexdigest())
+               for r in remove_repeats(docs, length=100, max_small_spans=most).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_very_long_texts_are_cut_into_pieces(spark):
+    rng = random.Random(5)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = prose(300)
+    texts = [prose(4000) + shared + prose(900), prose(1500) + shared + prose(2000) + shared[:150], prose(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {bytes(r.text_key): sum(s.end - s.start for s in r.spans) for r in repeated_spans(docs, length=100, chunk=512).collect()}
+    gone = [b[0] for b in brute([t.encode() for t in texts], 100)]
+    assert [found.get(hashlib.md5(t.encode()).digest(), 0) for t in texts] == gone and gone[0] >= 300
 
 
 def test_a_common_line_does_not_fill_one_bucket(spark, monkeypatch):
