@@ -14,6 +14,8 @@ from tessera.llm.simhash import drop_near_copies
 from tessera.llm.storage import written
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Length in bytes from which repeated strings go: 99 in 100 passages of 50 words are longer.
+REPEAT_BYTES = 240
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def remove_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Documents without the passages that occur more than once; those with nothing left go."""
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"))  # characters that a cut has split
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(text)
-    cleaned = remove_repeats(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = remove_repeats(docs, REPEAT_BYTES).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.filter("n_chars > 0").select(*COLUMNS)
 
 
