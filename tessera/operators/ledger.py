@@ -124,7 +124,7 @@ def unmapped_accounts(moves: DataFrame, branches: DataFrame) -> DataFrame:
     return m.join(acc, m["accountname"] == acc["_acc"], "left_anti").select("accountname", "movimentos")
 
 
-def _lots(moves: DataFrame, branches: DataFrame) -> DataFrame:
+def receipt_lots(moves: DataFrame, branches: DataFrame) -> DataFrame:
     """One lot per (branch, barcode, invoice): the API line first, then the lowest move id.
 
     The choice is a grouped minimum, so it combines map-side and no invoice
@@ -147,7 +147,7 @@ def _sold(moves: DataFrame, branches: DataFrame) -> DataFrame:
     return both.groupBy("numfilial", "codbarra").agg(F.coalesce(F.sum("quantidade"), F.lit(0.0)).alias("_sold"))
 
 
-def _order_key() -> Column:
+def fifo_order() -> Column:
     """Ledger order: movement time (missing first), API before ERP, move id; all fields non-NULL."""
     ts = F.col("data_movimento")
     return F.struct(
@@ -158,7 +158,7 @@ def _order_key() -> Column:
     )
 
 
-def _bucket() -> Column:
+def fifo_bucket() -> Column:
     ts = F.col("data_movimento")
     return F.struct(
         ts.isNotNull().cast("int").alias("has_ts"),
@@ -171,10 +171,10 @@ def _bucket() -> Column:
 def stock_ledger(moves: DataFrame, branches: DataFrame) -> DataFrame:
     """The FIFO ledger: one row per lot with sold, consumed and status columns."""
     key = ["numfilial", "codbarra"]
-    lots = (_lots(moves, branches)
+    lots = (receipt_lots(moves, branches)
             .withColumn("_q", F.coalesce(F.col("quantity"), F.lit(0.0)))
-            .withColumn("_ord", _order_key())
-            .withColumn("_bucket", _bucket()))
+            .withColumn("_ord", fifo_order())
+            .withColumn("_bucket", fifo_bucket()))
 
     inside = Window.partitionBy(*key, "_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
     lots = lots.withColumn("_before_in_bucket", F.coalesce(F.sum("_q").over(inside), F.lit(0.0)))
