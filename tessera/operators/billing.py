@@ -185,10 +185,12 @@ def charge_line(
     base: Column | None,
     datapico: Column | None = None,
     period_end: str = "p_end",
+    markup: Column | None = None,
 ) -> DataFrame:
     """Project a frame of priced usage to the pre-tax charge line.
 
     ``base`` is the exact ``valorfinal``; rounding happens in :func:`finish`.
+    ``markup``, in percent, is added to it before tax; such lines have one more column.
     """
     return df.select(
         ts_lit(run_ts).alias("dataconsulta"),
@@ -207,17 +209,25 @@ def charge_line(
         _money_or_null(base).alias("_base"),
         F.col("p_start"),
         F.col("p_end"),
+        *([] if markup is None else [markup.cast(RATE).alias("_markup")]),
     )
 
 
+def marked_up(lines: DataFrame) -> Column:
+    """What a line costs before tax: its base, and its markup if it has one."""
+    if "_markup" not in lines.columns:
+        return F.col("_base")
+    return F.col("_base") + percent_of(F.col("_base"), F.col("_markup"))
+
+
 def taxed(lines: DataFrame, taxes: DataFrame) -> DataFrame:
     """Attach the branch's tax rules of each line's ``_group``; one line per rule, NULL tax when none.
 
-    Tax = base × rate / 100 and total = base + tax, both exact until rounded.
+    Tax = base with markup × rate / 100 and total = base with markup + tax, both exact until rounded.
     """
     t = taxes.select(F.col("numfilial").alias("_t_filial"), norm("grupo").alias("_t_group"), "imposto", "unidadeimposto")
     j = lines.join(F.broadcast(t), (lines["NUM_FILIAL"] == t["_t_filial"]) & (lines["_group"] == t["_t_group"]), "left")
-    tax = F.when(F.col("_t_filial").isNotNull(), percent_of(F.col("_base"), F.coalesce("imposto", zero_rate())))
+    tax = F.when(F.col("_t_filial").isNotNull(), percent_of(marked_up(lines), F.coalesce("imposto", zero_rate())))
     return j.select(
         *[c for c in lines.columns],
         F.col("imposto").cast(RATE).alias("imposto"),
@@ -247,18 +257,19 @@ def billed(lines: DataFrame, taxes: DataFrame | None, group: str) -> DataFrame:
 
 def finish(lines: DataFrame) -> DataFrame:
     """Round once and lay out the 22 charge columns (plus the period start for partitioning)."""
-    base = F.col("_base")
-    total = F.when(F.col("_tax").isNull(), F.lit(None)).otherwise(base + F.col("_tax"))
+    base, before_tax = F.col("_base"), marked_up(lines)
+    has_markup = "_markup" in lines.columns
+    total = F.when(F.col("_tax").isNull(), F.lit(None)).otherwise(before_tax + F.col("_tax"))
     return lines.select(
         "dataconsulta", "dataperiodoinicio", "dataperiodofim", "datapico", "filial", "NUM_FILIAL",
         "regra", "subregra", "descricao", "quantidade",
         cents(F.col("_valortotal")).alias("valortotal"),
         "preco", "unidade",
         cents(base).alias("valorfinal"),
-        zero_rate().alias("markup"),
+        (F.col("_markup") if has_markup else zero_rate()).alias("markup"),
         F.lit("%").alias("unidademarkup"),
-        zero_money().alias("valormarkup"),
-        cents(base).alias("valorcommarkup"),
+        (cents(before_tax - base) if has_markup else zero_money()).alias("valormarkup"),
+        cents(before_tax).alias("valorcommarkup"),
         "imposto", "unidadeimposto",
         cents(F.col("_tax")).alias("valorimposto"),
         cents(total).alias("valorfinalcomimposto"),
@@ -294,7 +305,7 @@ def live_order_totals(orders: DataFrame, periods: Periods, live_statuses: Iterab
     """Live storefront orders aggregated per period and normalised account.
 
     One pass serves the revenue-share, telesales and per-seller charges.
-    Distinct sellers are counted exactly.
+    Distinct sellers are counted exactly; names that differ in case or trailing blanks are one seller.
     """
     o = orders.filter(is_in("status", live_statuses)).select(
         "invoiceddate", "accounthostname", "totalvalue", "marketingdatacoupon", "sellersname",
@@ -306,7 +317,7 @@ def live_order_totals(orders: DataFrame, periods: Periods, live_statuses: Iterab
         F.sum("totalvalue").alias("total"),
         F.count(F.when(tele, 1)).alias("tele_orders"),
         F.sum(F.when(tele, F.col("totalvalue"))).alias("tele_total"),
-        F.count_distinct("sellersname").alias("sellers"),
+        F.count_distinct(norm("sellersname")).alias("sellers"),
     )
 
 
@@ -419,6 +430,27 @@ def charge_storage_peak(t: CloseInputs, params: CloseParams, taxes: DataFrame |
     return billed(lines, taxes, "ARMZ")
 
 
+def charge_stock_insurance(stock: DataFrame, rules: DataFrame, branches: DataFrame, params: CloseParams,
+                           taxes: DataFrame | None) -> DataFrame:
+    """The largest stock value counted in the period times the ARMZ/SG_PDR percentage, ARMZ tax.
+
+    Of equal values the earliest day is named; a branch whose counts have no value gets no line.
+    """
+    s = stock.filter("valorestoque is not null").select("filial", "dia", "valorestoque")
+    b = branches.select("codfilial", "numfilial")
+    s = attach_periods(s, "dia", params.periods).join(F.broadcast(b), norm("filial") == norm("codfilial"))
+    peak = s.groupBy("p_start", "p_end", F.col("numfilial").alias("_filial"), F.col("codfilial").alias("_code")).agg(
+        F.min(F.struct((-F.col("valorestoque")).alias("less"), "dia")).alias("_peak"))
+    r = branch_rules(rules, branches, "ARMZ", "SG_PDR").filter(norm("item") == "SEGURO")
+    value = -F.col("_peak.less")
+    lines = charge_line(
+        peak.join(F.broadcast(r), F.col("_filial") == F.col("numfilial")), run_ts=params.run_ts, filial=F.col("_code"),
+        regra=F.col("mainrule"), subregra=F.col("subrule"), descricao=F.col("item"), quantidade=None, valortotal=value,
+        preco=F.col("price"), unidade=F.col("unit"), base=percent_of(value, F.coalesce("price", zero_rate())),
+        datapico=F.col("_peak.dia"))
+    return billed(lines, taxes, "ARMZ")
+
+
 def _handling_sums(t: CloseInputs, params: CloseParams, by_class: bool, absolute: bool) -> DataFrame:
     p = params.periods.frame(t.handling_lines.sparkSession).select("p_start", "p_end")
     starts = [ts_lit(s) for s, _ in params.periods.bounds]
@@ -495,9 +527,10 @@ def charge_gmv_per_invoice(t: CloseInputs, params: CloseParams) -> DataFrame:
     tiers = _tiers_of_branches(t.gmv_tiers, t.branches, "VNF", "SP")
     j = i.join(F.broadcast(tiers), (i["num_filial"] == tiers["numfilial"])
                & tier_fits(i["valor_nota"], tiers["lowerrange"], tiers["upperrange"]))
-    # invoices repeated in these fields count once per tier
-    j = j.dropDuplicates(["p_start", "p_end", "numfilial", "descricao", "lowerrange", "upperrange", "takerate",
-                          "nota", "pedidov", "valor_nota", "quantidade", "evento"])
+    # invoices repeated in these fields count once per tier, whatever the case and trailing blanks of their text
+    j = j.withColumns({c: norm(c) for c in ("nota", "evento")}).dropDuplicates([
+        "p_start", "p_end", "numfilial", "descricao", "lowerrange", "upperrange", "takerate",
+        "nota", "pedidov", "valor_nota", "quantidade", "evento"])
     g = j.groupBy("p_start", "p_end", "numfilial", "nomeprocesso", "descricao", "lowerrange", "upperrange",
                   "takerate").agg(F.sum("valor_nota").cast("decimal(20,2)").alias("_total"))
     return _commission_lines(g, params, "VNF", "SP", None, F.col("_total"), "p_end")
@@ -558,8 +591,8 @@ def _std_line(df: DataFrame, params: CloseParams, quantidade, valortotal, base)
 def charge_support_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
     """Sum of SAC/SAC_FX prices per branch, item, price and unit; SAC tax."""
     r = _rule_periods(t, params, "SAC", "SAC_FX")
-    g = r.groupBy("p_start", "p_end", "numfilial", "item", "price", "unit").agg(
-        F.min("client").alias("client"), F.min("mainrule").alias("mainrule"), F.min("subrule").alias("subrule"),
+    g = r.groupBy("p_start", "p_end", "numfilial", norm("item").alias("_item"), "price", norm("unit").alias("_unit")).agg(
+        F.min("item").alias("item"), F.min("unit").alias("unit"), F.min("client").alias("client"), F.min("mainrule").alias("mainrule"), F.min("subrule").alias("subrule"),
         F.sum(F.coalesce("price", zero_rate())).alias("_sum"),
     )
     lines = _std_line(g, params, None, F.col("_sum"), F.col("_sum"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import billing as B
+from ..operators import freight
 from ..operators.periods import DEFAULT_END, DEFAULT_START, Periods
 from ..sources import sinks
 from ..sources.tables import Tables
@@ -70,6 +71,27 @@ charge_reimbursement = _job(B.charge_reimbursement, True)
 charge_reversal = _job(B.charge_reversal, True)
 
 
+def charge_stock_insurance(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Insurance on the period's largest daily stock value of each branch."""
+    t = Tables(spark, root)
+    stock = t.wms_views.filter(F.col("visao") == "stock")
+    return B.charge_stock_insurance(stock, t.billing_rules, t.branches, close_params(**params), B.branch_tax_rates(t.billing_rules, t.branches))
+
+
+def charge_carrier_freight(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Carrier freight of the period's invoices, marked up and resold to each branch."""
+    t = Tables(spark, root)
+    return freight.charge_carrier_freight(freight.split_records(t.freight_records), t.erp_invoices, t.branches, close_params(**params),
+                                          B.branch_tax_rates(t.billing_rules, t.branches))
+
+
+def charge_postal_freight(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Postal freight posted in the period, marked up and resold to each branch."""
+    t = Tables(spark, root)
+    return freight.charge_postal_freight(freight.split_records(t.freight_records), t.branches, close_params(**params),
+                                         B.branch_tax_rates(t.billing_rules, t.branches))
+
+
 def monthly_close(spark: SparkSession, root: str, **params) -> DataFrame:
     """Every applicable charge for every branch in one default-filled 22-column table."""
     return B.monthly_close(close_inputs(spark, root), close_params(**params))

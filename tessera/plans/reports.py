@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import freight
 from ..operators import reports as R
 from ..operators.periods import DEFAULT_END, DEFAULT_START
 from ..sources import sinks
@@ -25,12 +26,25 @@ def report_handling(spark: SparkSession, root: str, start=DEFAULT_START, end=DEF
     return R.report_handling(t.handling_lines, t.branches, start, end)
 
 
+def report_daily_stock(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = Tables(spark, root)
+    return R.report_daily_stock(t.wms_views.filter("visao = 'stock'"), t.branches, start, end)
+
+
+def report_carrier_freight(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = Tables(spark, root)
+    return freight.report_carrier_freight(freight.split_records(t.freight_records), t.erp_invoices, t.branches, start, end)
+
+
+def report_postal_freight(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = Tables(spark, root)
+    return freight.report_postal_freight(freight.split_records(t.freight_records), t.erp_invoices, t.branches, start, end)
+
+
 def report_all(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """The GMV, storage and handling reports stacked into one padded table."""
-    return R.report_all([
-        report_gmv(spark, root, start, end), report_storage(spark, root, start, end),
-        report_handling(spark, root, start, end),
-    ])
+    """The six detail reports stacked into one padded table of 66 columns."""
+    return R.report_all([report(spark, root, start, end) for report in (
+        report_gmv, report_storage, report_handling, report_daily_stock, report_carrier_freight, report_postal_freight)])
 
 
 def write_report_all(spark: SparkSession, root: str, out: str, start=DEFAULT_START, end=DEFAULT_END) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "branches", "billing_rules", "gmv_tiers", "forms", "wms_positions", "handling_lines",
     "erp_invoices", "storefront_orders", "stock_moves", "marketplace_docs", "nps_responses",
-    "nps_audit",
+    "nps_audit", "freight_records", "wms_views", "api_log", "rule_sheets",
 )
 
 
