@@ -51,11 +51,6 @@ def flatten(df: DataFrame, sep: str = "_", drop: Iterable[str] = ()) -> DataFram
     return df.select(*cols)
 
 
-def drop_array_columns(df: DataFrame) -> DataFrame:
-    """Drop every top-level column whose type is a list (decided from the schema, with no scan)."""
-    return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, T.ArrayType)])
-
-
 def newest(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row whose ``order`` tuple is greatest (NULL sorts lowest).
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import EXACT, MONEY, RATE
+from ..functions.money import EXACT, currency_amount, decimal_text
 from ..functions.structs import newest
 from ..functions.text import norm
 from ..functions.times import ts_lit
@@ -52,17 +52,6 @@ def split_records(records: DataFrame) -> FreightTables:
     )
 
 
-def decimal_text(c: Column | str) -> Column:
-    """A number written with a decimal comma or point; other text gives NULL."""
-    return F.replace(F.trim(c), F.lit(","), F.lit(".")).try_cast(RATE)
-
-
-def currency_amount(c: Column | str) -> Column:
-    """An amount written as ``R$ 1.234,56``, also a negative one; other text gives NULL."""
-    number = F.regexp_extract(c, r"^\s*R\$\s*(-?[0-9][0-9.]*(?:,[0-9]+)?)\s*$", 1)
-    return F.replace(F.replace(number, F.lit("."), F.lit("")), F.lit(","), F.lit(".")).try_cast(MONEY)
-
-
 def branch_markups(markups: DataFrame, column: str) -> DataFrame:
     """Each branch's newest markup in percent (``m_filial, percent``); NULL where it can't be read."""
     return newest(markups, ["num_filial"], ["registro_id"]).select(F.col("num_filial").alias("m_filial"), decimal_text(column).alias("percent"))

@@ -1,4 +1,4 @@
-"""Landed API responses into rows: numbered pages and per-branch report payloads.
+"""Landed API responses into rows: numbered pages, per-branch report payloads and answers by key.
 
 Responses are landed as tables first (one row per page or response), so
 these are ordinary DataFrame transformations: no request is made here and
@@ -45,3 +45,28 @@ def ingest_branch_payloads(responses: DataFrame, value_schema: str, branch: str
     parsed = ok.select(branch, period, F.from_json("body", f"struct<value:array<{value_schema}>>").alias("_b"))
     rows = parsed.select(branch, period, F.inline("_b.value"))
     return rows, failed.select(branch, period, "status", "body")
+
+
+# HTTP statuses of a server that is busy: the request is sent again.
+BUSY = (503, 504)
+
+
+def fetch_by_key(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each distinct requested key (``tipo, chave``) with its newest answer among the landed replies.
+
+    Busy replies aren't answers.  ``next_step`` says what the next run does with a key: ``keep`` a successful answer,
+    ``fetch`` it (never answered), ``retry`` it (only busy replies so far) or ``give up`` (its newest answer is an error).
+    NULL keys, also those written as ``None``, are skipped.  Replies are reduced to one row per key before the join, so a
+    key that is asked again and again costs one row.
+    """
+    key = ["tipo", "chave"]
+    asked = requests.filter(F.col("chave").isNotNull() & ~F.trim("chave").isin("", "None")).select(*key).distinct()
+    busy = F.coalesce(F.col("status_code").isin(*BUSY), F.lit(True))
+    newest = F.struct("recebido_em", "log_id")
+    answers = replies.groupBy(*key).agg(
+        F.max_by(F.struct("status_code", "recebido_em", "corpo"), F.when(~busy, newest)).alias("answer"),
+        F.count_if(busy).alias("busy_replies"))
+    status = F.col("answer.status_code")
+    step = F.when(F.col("busy_replies").isNull(), "fetch").when(status.isNull(), "retry").when(status == 200, "keep").otherwise("give up")
+    return asked.join(answers, key, "left").select(
+        *key, "answer.*", F.coalesce("busy_replies", F.lit(0)).alias("busy_replies"), step.alias("next_step"))

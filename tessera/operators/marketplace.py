@@ -246,24 +246,21 @@ def order_page_coverage(docs: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     )
 
 
-def planned_offsets(docs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Every page offset a fetch should land, ``0, 50, … < total``, marked landed or missing.
+def ingest_offset_pages(docs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every page that an order fetch (client and day) should have landed, ``0, 50, … < total``, with its orders.
 
-    The re-fetch list of incomplete fetches; offsets are generated per fetch
-    with ``sequence``, bounded by that fetch's own reported total.
+    Pages with ``landed`` false are those to fetch again.  Offsets are generated per fetch from its own reported total;
+    pages and order ids are reduced to distinct values before they meet the plan.
     """
-    cov = order_page_coverage(docs, page_size).filter(F.col("page_total") > 0)
-    planned = cov.select(
-        "client_id", "fetch_day",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("page_total") - 1, F.lit(page_size).cast("bigint")))
-        .alias("page_offset"),
-    )
-    landed = D.orders_pages(docs).select(
-        "client_id", F.to_date("fetched_at").alias("fetch_day"), "page_offset", F.lit(True).alias("landed"),
-    ).distinct()
-    return planned.join(landed, ["client_id", "fetch_day", "page_offset"], "left").select(
-        "client_id", "fetch_day", "page_offset", F.coalesce("landed", F.lit(False)).alias("landed"),
-    )
+    page = ["client_id", "fetch_day", "page_offset"]
+    o = D.orders_pages(docs).select("client_id", F.to_date("fetched_at").alias("fetch_day"), "page_offset",
+                                    F.coalesce("doc.paging.total", F.lit(0)).cast("bigint").alias("total"), F.col("doc.results.id").alias("ids"))
+    totals = o.groupBy(*page[:2]).agg(F.max("total").alias("total")).filter("total > 0")
+    planned = totals.select(*page[:2], F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, F.lit(page_size).cast("bigint"))).alias(page[2]))
+    ids = o.select(*page, F.explode_outer("ids").alias("id")).distinct()
+    landed = ids.groupBy(*page).agg(F.count("id").alias("orders"), F.lit(True).alias("landed"))
+    return planned.join(landed, page, "left").select(
+        *page, F.coalesce("landed", F.lit(False)).alias("landed"), F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
 
 
 def current_account_state(docs: DataFrame) -> DataFrame:

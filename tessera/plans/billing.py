@@ -123,7 +123,7 @@ def write_close(lines: DataFrame, folder: str) -> list[str]:
 def read_close(spark: SparkSession, folder: str) -> DataFrame | None:
     """The current lines of all closed months; None before the first close."""
     paths = sinks.current_versions(spark, folder).values()
-    return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in paths]) if paths else None
+    return reduce(DataFrame.unionByName, [sinks.read_version(spark, p) for p in paths]) if paths else None
 
 
 def billing_branches(spark: SparkSession, root: str) -> DataFrame:

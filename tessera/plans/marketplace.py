@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import ingest
 from ..operators import marketplace as M
 from ..sources import documents as D
 from ..sources import sinks
@@ -57,6 +58,16 @@ def order_page_coverage(spark: SparkSession, root: str) -> DataFrame:
     return M.order_page_coverage(_docs(spark, root))
 
 
+def ingest_offset_pages(spark: SparkSession, root: str) -> DataFrame:
+    return M.ingest_offset_pages(_docs(spark, root))
+
+
+def fetch_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every key asked of the marketplace and warehouse APIs with its newest answer, or what to do about it."""
+    log = Tables(spark, root).api_log
+    return ingest.fetch_by_key(log.filter("papel = 'request'"), log.filter("papel = 'reply'"))
+
+
 def current_account_state(spark: SparkSession, root: str) -> DataFrame:
     return M.current_account_state(_docs(spark, root))
 

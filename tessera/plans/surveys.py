@@ -80,16 +80,11 @@ def run_incremental_sync(spark: SparkSession, root: str, out: str, run_ts: dt.da
     cursor = logged_cursor(spark, log_path, job)
     advanced = S.new_cursor(audit, cursor)
     delta = S.sync_delta(nps, audit, cursor, advanced).checkpoint(eager=True)
-    targets = {
-        "respostas_nps": (S.responses_target_rows(delta), ()),
-        "emails_nps": (S.emails_target_rows(delta), ()),
-    }
+    targets = {"respostas_nps": S.responses_target_rows(delta), "emails_nps": S.emails_target_rows(delta)}
     rows = delta.count()
     if rows:
         try:
-            sinks.replace_tables({
-                name: sinks.merged(src, sinks.read_table_at(spark, os.path.join(out, name)), ["id_nps"], insert_only)
-                for name, (src, insert_only) in targets.items()}, out)
+            sinks.upsert_tables({name: sinks.Change(src, ["id_nps"]) for name, src in targets.items()}, out)
         except Exception:
             fail = spark.createDataFrame([("MERGE_FAILED", cursor)], "reason string, cursor bigint")
             sinks.write_append(S.run_log_errors(fail, run_ts, job), os.path.join(out, "run_log_errors"))

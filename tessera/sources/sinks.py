@@ -4,20 +4,30 @@ A replaced table is a folder of versions.  A new version is written beside the o
 folder's ``_commits`` table, written last and in one file, makes it the current one.  A job that stops at any point
 leaves the old version in place, and tables that belong together switch together.  Read such tables with
 :func:`read_table_at`.  Old versions stay until someone removes them.  One job at a time may write to a folder.
+
+An upserted table is split into parts by a hash of its key.  An upsert writes new versions of the parts that its rows
+fall into; the commit names them beside the unchanged parts, whose files are neither read nor written.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Parts of an upserted table: about one for every GB that it will hold.
+PARTS = 64
+# Between the folders of a version in the commit table.
+AND = "\n"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``); never a local temp path."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -45,7 +55,10 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def commit(spark: SparkSession, folder: str, versions: Mapping[str, str]) -> None:
-    """Make written versions (paths below ``folder``, by table name) the current ones, all at once."""
+    """Make written versions (paths below ``folder``, by table name) the current ones, all at once.
+
+    A version may consist of several paths, joined by :data:`AND`.
+    """
     log = _commits(spark, folder)
     last = None if log is None else log.agg(F.max("number")).first()[0]
     rows = [((last or 0) + 1, name, path) for name, path in versions.items()]
@@ -53,20 +66,28 @@ def commit(spark: SparkSession, folder: str, versions: Mapping[str, str]) -> Non
      .write.mode("append").parquet(os.path.join(folder, "_commits")))
 
 
-def current_versions(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Full path of the current version of every table that was replaced in ``folder``."""
+def _committed(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The paths below ``folder`` that make up the current version of each table."""
     log = _commits(spark, folder)
-    if log is None:
-        return {}
-    newest = log.groupBy("name").agg(F.max_by("path", "number").alias("path")).collect()
-    return {r["name"]: os.path.join(folder, r["path"]) for r in newest}
+    newest = [] if log is None else log.groupBy("name").agg(F.max_by("path", "number").alias("path")).collect()
+    return {r["name"]: r["path"].split(AND) for r in newest}
+
+
+def current_versions(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Full paths of the current version of every table in ``folder``."""
+    return {name: [os.path.join(folder, p) for p in paths] for name, paths in _committed(spark, folder).items()}
+
+
+def read_version(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The rows below all ``paths``; columns that a part lacks are NULL there."""
+    return spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
 
 
 def read_table_at(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version of the table at ``path``; None if none was written."""
     folder, name = os.path.split(path)
     version = current_versions(spark, folder).get(name)
-    return None if version is None else spark.read.parquet(version)
+    return None if version is None else read_version(spark, version)
 
 
 def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -128,17 +149,49 @@ def merged(source: DataFrame, target: DataFrame | None, keys: Sequence[str],
     return s.join(t, cond, "full_outer").select(*out)
 
 
-def upsert(source: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Change:
+    """Rows to merge into a table on ``keys``; ``merge(rows, target)`` gives the new rows of the parts they fall into."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    merge: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None
+
+
+def _changed_version(change: Change, folder: str, name: str, old: list[str], parts: int) -> list[str]:
+    """Write the parts that a change touches; return the paths of the table's new version."""
+    spark = change.rows.sparkSession
+    part = F.concat(F.pmod(F.xxhash64(*change.keys), F.lit(parts)).cast("string"), F.lit(f"-of-{parts}"))
+    touched = [f"part={r[0]}" for r in change.rows.select(part).distinct().collect()]  # no more than there are parts
+    split_alike = all(p.endswith(f"-of-{parts}") for p in old)
+    replaced = [p for p in old if not split_alike or os.path.basename(p) in touched]
+    target = read_version(spark, [os.path.join(folder, p) for p in replaced]) if replaced else None
+    merge = change.merge or partial(merged, keys=change.keys)
+    version = os.path.join(name, f"v-{uuid.uuid4().hex}")
+    (merge(change.rows, target).withColumn("part", part).hint("rebalance", "part")
+     .write.partitionBy("part").parquet(os.path.join(folder, version)))
+    written = touched if split_alike else [
+        f"part={r[0]}" for r in spark.read.parquet(os.path.join(folder, version)).select("part").distinct().collect()]
+    return [p for p in old if p not in replaced] + [os.path.join(version, p) for p in written]
+
+
+def upsert_tables(changes: Mapping[str, Change], folder: str, parts: int = PARTS) -> None:
+    """Merge changes into several tables of ``folder``: all of them, or none if a write fails.
+
+    Only the parts that hold a changed key are read and rewritten.  A table without parts, or with another number of
+    them, is split anew.  Rows are evaluated twice, so pass a checkpointed table where that is costly or not repeatable.
+    """
+    versions = {}
+    for name, change in changes.items():
+        spark = change.rows.sparkSession
+        if not change.rows.isEmpty():
+            versions[name] = AND.join(_changed_version(change, folder, name, _committed(spark, folder).get(name, []), parts))
+    if versions:
+        commit(spark, folder, versions)
+
+
+def upsert(source: DataFrame, path: str, keys: Sequence[str], parts: int = PARTS) -> DataFrame:
     """Merge ``source`` into the table at ``path`` on ``keys`` and return the new version."""
-    spark = source.sparkSession
-    write_replace(merged(source, read_table_at(spark, path), keys), path)
-    return read_table_at(spark, path)
-
-
-def merge_into(source: DataFrame, table: str, keys: Sequence[str]) -> None:
-    """``MERGE INTO`` a catalog table that supports row-level changes (update on match, else insert)."""
-    cond = None
-    for k in keys:
-        e = F.col(f"{table}.{k}") == source[k]
-        cond = e if cond is None else cond & e
-    source.mergeInto(table, cond).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+    folder, name = os.path.split(path)
+    upsert_tables({name: Change(source, keys)}, folder, parts)
+    return read_table_at(source.sparkSession, path)

@@ -29,13 +29,12 @@ def stream_change_upsert(spark: SparkSession, root: str, nps: DataFrame, out: st
         if top is None:
             return
         keys = batch.select("id_nps").distinct()
-        delta = nps.join(keys, "id_nps", "left_semi").select("id_nps", *S.RESPONSE_COLUMNS, *S.EMAIL_COLUMNS)
+        delta = nps.join(keys, "id_nps", "left_semi").select("id_nps", *S.RESPONSE_COLUMNS, *S.EMAIL_COLUMNS).checkpoint()
         log = batch.sparkSession.createDataFrame([(batch_id, int(top))], "batch_id bigint, identifierValue bigint")
-        changes = {"respostas_nps": (S.responses_target_rows(delta), "id_nps"),
-                   "emails_nps": (S.emails_target_rows(delta), "id_nps"), "cursor_log": (log, "batch_id")}
-        sinks.replace_tables({
-            name: sinks.merged(rows, sinks.read_table_at(batch.sparkSession, os.path.join(out, name)), [key])
-            for name, (rows, key) in changes.items()}, out)
+        sinks.upsert_tables({
+            "respostas_nps": sinks.Change(S.responses_target_rows(delta), ["id_nps"]),
+            "emails_nps": sinks.Change(S.emails_target_rows(delta), ["id_nps"]),
+            "cursor_log": sinks.Change(log, ["batch_id"])}, out)
 
     run_available(events, handle, checkpoint)
     return out

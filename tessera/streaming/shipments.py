@@ -46,7 +46,6 @@ def stream_late_updates(spark: SparkSession, root: str, out: str | None = None,
     the target, which is idempotent under replay.  Returns the target folder.
     """
     out, checkpoint = stream_dirs(spark, "stream_late_updates", out, checkpoint)
-    target = os.path.join(out, "shipments")
     # watermarks need a zoned timestamp; the cast keeps the wall-clock order of fetched_at
     versions = (shipment_versions(table_stream(spark, root, "marketplace_docs", max_files))
                 .withColumn("_event_time", F.col("fetched_at").cast("timestamp_ltz"))
@@ -54,7 +53,7 @@ def stream_late_updates(spark: SparkSession, root: str, out: str | None = None,
                 .dropDuplicatesWithinWatermark(["shipment_id", "doc_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_replace(newest_wins(batch, sinks.read_table_at(batch.sparkSession, target)), target)
+        sinks.upsert_tables({"shipments": sinks.Change(batch.checkpoint(), ["shipment_id"], newest_wins)}, out)
 
     run_available(versions, handle, checkpoint)
     return out

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comparing import duck, same_rows
@@ -132,3 +133,36 @@ def test_upsert_updates_inserts_and_keeps(spark, tmp_path):
     # rerunning the same source changes nothing (NULL keys never match, so only they repeat)
     again = sinks.upsert(second.filter("k is not null"), path, ["k"]).collect()
     same_rows(again, [(1, "a"), (2, None), (3, "c"), (None, "n"), (None, "m")])
+
+
+def files_below(folder: str) -> set[str]:
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k long, v string"
+    rows = spark.createDataFrame([(i, "old") for i in range(200)] + [(None, "unkeyed")], schema)
+    sinks.write_replace(rows, path)  # a table without parts is split by its first upsert
+    sinks.upsert(spark.createDataFrame([(0, "old")], schema), path, ["k"], parts=8)
+    before = set(sinks.current_versions(spark, str(tmp_path))["t"])
+    files = files_below(path)
+    out = sinks.upsert(spark.createDataFrame([(5, "new")], schema), path, ["k"], parts=8)
+    after = set(sinks.current_versions(spark, str(tmp_path))["t"])
+    assert len(before - after) == len(after - before) == 1 and len(before) == 8
+    assert sorted(out.collect(), key=str) == sorted([(i, "new" if i == 5 else "old") for i in range(200)] + [(None, "unkeyed")], key=str)
+    assert 0 < sum(spark.read.parquet(f).count() for f in files_below(path) - files) < 60
+    # another number of parts, and a new column
+    out = sinks.upsert(spark.createDataFrame([(5, "newer", 1), (999, "x", 2)], schema + ", n int"), path, ["k"], parts=3)
+    assert out.count() == 202 and out.filter("n is not null").count() == 2
+    assert len(sinks.current_versions(spark, str(tmp_path))["t"]) == 3
+
+
+def test_a_stopped_upsert_keeps_every_table(spark, tmp_path):
+    folder, schema = str(tmp_path), "k long, v string"
+    one = spark.createDataFrame([(1, "a")], schema)
+    sinks.upsert_tables({n: sinks.Change(one, ["k"]) for n in ("a", "b")}, folder)
+    two = spark.createDataFrame([(1, "b"), (2, "b")], schema)
+    broken = lambda rows, target: rows.withColumn("v", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.upsert_tables({"a": sinks.Change(two, ["k"]), "b": sinks.Change(two, ["k"], broken)}, folder)
+    assert [sinks.read_table_at(spark, os.path.join(folder, n)).collect() for n in ("a", "b")] == [[(1, "a")]] * 2

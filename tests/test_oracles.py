@@ -1,4 +1,4 @@
-"""Survey, snapshot and report queries against plain SQL over the same tables."""
+"""Queries against plain SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from comparing import duck, same_rows
 from tessera.operators import reference_sql
-from tessera.plans import reports, snapshots, surveys
+from tessera.plans import billing, ledger, marketplace, reports, snapshots, surveys
 
 QUERIES = {
     "changed_keys": surveys.changed_keys,
@@ -18,6 +18,17 @@ QUERIES = {
     "report_gmv": reports.report_gmv,
     "report_handling": reports.report_handling,
     "report_storage": reports.report_storage,
+    "rule_book": billing.rule_book,
+    "applicable_rules": billing.applicable_rules,
+    "charge_handling_signed": billing.charge_handling_signed,
+    "charge_revenue_share_untaxed": billing.charge_revenue_share_untaxed,
+    "ledger_branches": ledger.ledger_branches,
+    "erp_receipts": ledger.erp_receipts,
+    "erp_issues": ledger.erp_issues,
+    "run_log_success": surveys.run_log_success,
+    "current_account_state": marketplace.current_account_state,
+    "ingest_offset_pages": marketplace.ingest_offset_pages,
+    "fetch_by_key": marketplace.fetch_by_key,
 }
 
 

@@ -7,6 +7,8 @@ import os
 
 from comparing import same_rows
 from tessera.operators import snapshots as S
+from tessera.plans import snapshots as jobs
+from tessera.plans.rules import load_rule_tables
 from tessera.sources import sinks
 from tessera.streaming import snapshots as stream
 
@@ -66,3 +68,38 @@ def test_stream_processes_each_file_once(spark, tmp_path):
     stream.stream_snapshot_load(spark, land, RUN, out, ck)
     assert sinks.read_table_at(spark, os.path.join(out, "wms_positions")).count() == 2
     assert spark.read.parquet(os.path.join(out, S.POSITIONS_ATTENTION)).count() == 2
+
+
+def test_receipts_load_types_five_columns(spark, odd, tmp_path):
+    view = spark.read.parquet(os.path.join(odd, "wms_views.parquet")).filter("visao = 'receipt'")
+    typed = S.load_receipts_snapshot(view)
+    assert typed.count() == view.count() and typed.schema["dataemissao"].dataType.simpleString() == "date"
+    assert {typed.schema[c].dataType.simpleString() for c in S.RECEIPTS_SPEC if c != "dataemissao"} == {"timestamp_ntz"}
+    plain = [r for r in view.distinct().collect() if any(unreadable(r[c], "%d/%m/%Y" + (" %H:%M:%S" if c != "dataemissao" else ""))
+                                                         for c in S.RECEIPTS_SPEC)]
+    out = str(tmp_path)
+    assert jobs.run_receipts_load(view, out, RUN) == len(plain) > 0
+    log = {r.runOutputTable: r.runRowNumber for r in spark.read.parquet(os.path.join(out, "run_log_attention")).collect()}
+    assert log == {"wms_receipts": view.count(), "wms_receipts_attention": len(plain)}
+    assert sinks.read_table_at(spark, os.path.join(out, "wms_receipts")).count() == view.count()
+
+
+def unreadable(text: str | None, pattern: str) -> bool:
+    try:
+        return bool(text) and not dt.datetime.strptime(text, pattern)
+    except ValueError:
+        return True
+
+
+def test_rule_sheets_become_typed_tables(spark, tmp_path):
+    rows = [(1, "RegrasOther", [("client", "A"), ("price", " 1.234 "), ("unit", None)]), (2, "RegrasOther", [("price", "10,5"), ("extra", "x")]),
+            (3, "RegrasOther", [("client", "B"), ("price", "a combinar")]), (4, "RegrasOther", [("client", "B"), ("price", "a combinar")]),
+            (5, "rascunho", [("nota", "draft")]), (6, "faturaCorreios", [("Valor Liquido (R$)", "R$ 1.000,50"), ("Data da Postagem", "30/2/2024")])]
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame(rows, "linha_id long, planilha string, celulas array<struct<coluna: string, valor: string>>").write.parquet(f"{root}/rule_sheets.parquet")
+    counts = {r.sheet: (r.rows, r.failed_rows) for r in load_rule_tables(spark, root, out).collect()}
+    assert len(counts) == 8 and counts["RegrasOther"] == (4, 1) and counts["faturaCorreios"] == (1, 1) and counts["filiais"] == (0, 0)
+    prices = sinks.read_table_at(spark, os.path.join(out, "RegrasOther")).select("client", "price", "unit").collect()
+    same_rows(prices, [("A", 1.234, ""), ("", 10.5, ""), ("B", 0, ""), ("B", 0, "")])
+    bill = sinks.read_table_at(spark, os.path.join(out, "faturaCorreios")).first()
+    assert float(bill.valor_liquido) == 1000.5 and bill.data_da_postagem is None
