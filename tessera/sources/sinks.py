@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 
 # Parts of an upserted table: about one for every GB that it will hold.
-PARTS = 64
+PARTS = 16
 # Between the folders of a version in the commit table.
 AND = "\n"
 

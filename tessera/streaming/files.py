@@ -24,10 +24,24 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     return r.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def run_available(df: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available through ``handler(batch_df, batch_id)`` and stop."""
-    q = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_available(df: DataFrame, handler, checkpoint: str, mode: str = "append", keyed_state: bool = False) -> None:
+    """Process everything available through ``handler(batch_df, batch_id)`` and stop.
+
+    Streams with ``keyed_state`` of their own need the RocksDB state store; other streams of the session keep theirs.
+    """
+    conf = df.sparkSession.conf
+    usual = conf.get(STATE_STORE)
+    if keyed_state:
+        conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        q = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(mode)
+             .trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, usual)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
