@@ -138,9 +138,13 @@ def simhash_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each group that :func:`simhash_groups` finds, all columns kept."""
+    """The row with the smallest ``doc_id`` of each group that :func:`simhash_groups` finds, all columns kept.
+
+    Documents meet the kept ids by fingerprint and id together, so the copies of one text are spread over tasks.
+    """
     marked = written(hand_over_fewer_rows(docs).select(F.struct(*docs.columns).alias("doc"), fingerprint(F.col("text"), shingle).alias("fp")), "marked")
     groups = fingerprint_groups(marked.select("doc.doc_id", "fp"))
-    first = marked.join(groups.filter("first").select("fp"), "fp")
+    chosen = lambda i: F.coalesce(i, F.lit(-1)).alias("id")  # no id comes after all others
+    first = marked.select("doc", "fp", chosen("doc.doc_id")).join(groups.filter("first").select("fp", chosen("component_id")), ["fp", "id"])
     order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "doc.text")
-    return first.groupBy("fp").agg(F.min_by("doc", order).alias("doc")).select("doc.*")
+    return first.groupBy("fp", "id").agg(F.min_by("doc", order).alias("doc")).select("doc.*")
