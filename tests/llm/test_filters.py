@@ -47,6 +47,25 @@ def plain_measures(text: str | None) -> tuple:
     return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_random_urls_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    hosts, paths = ["com", "a.com", "b.a.com", "xa.com", "org", "a.org"], ["/", "/de", "/de/", "/de/x", "/x", "/é"]
+    rules = {(h, p): rng.choice(["allow", "block"]) for h in hosts[:5] for p in paths if rng.random() < 0.5}
+    urls = [f"{rng.choice(['http', 'x'])}://{rng.choice(['', 'w.', 'A.'])}{rng.choice(hosts)}{rng.choice([*paths, '', '?/de'])}{rng.choice(['', 'y', '#/x', '?q'])}"
+            for _ in range(400)] + [None, "", "a.com/de", "://", "http:///de/"]
+
+    def judged(url):
+        rest = (url or "").partition("://")[2]
+        host = re.match(r"[^/?#]*", rest)[0]
+        path, host = re.match(r"[^?#]*", rest[len(host):])[0], host.lower()
+        fits = [(len(h + p), len(h), h + p, v) for (h, p), v in rules.items() if ("." + host).endswith("." + h) and path.startswith(p)]
+        return (host, path, *(max(fits)[2:] if fits else (None, "allow")))
+
+    table = spark.createDataFrame([(h, p, v) for (h, p), v in rules.items()], "host string, path string, verdict string")
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), table).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in got} == {i: judged(u) for i, u in enumerate(urls)}
+
+
 def test_quality_measures_and_verdicts(spark):
     rng = random.Random(5)
     prose = lambda n: " ".join("abcdefghij"[rng.randrange(10)] * rng.randrange(2, 8) + str(rng.randrange(500)) for _ in range(n))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import pytest
 
-from corpus_pipeline import COLUMNS, STAGES, mix_sources, run
+from corpus_pipeline import COLUMNS, STAGES, mix_sources, remove_long_repeats, run
 from tessera.llm.queries import MIX
 
 
@@ -34,3 +35,17 @@ def test_mixed_documents_have_the_target_shares(spark):
         total = sum(n ** MIX[name] for n in before.values())
         for key, n in before.items():
             assert abs(after[key] / len(mixed) - n ** MIX[name] / total) < 0.02
+
+
+def test_passages_of_51_words_go_from_every_document(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(3, 9))) for _ in range(900)]  # made-up words
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    passage, clean = prose(51), [prose(120) for _ in range(20)]
+    texts = clean + [f"{prose(60)}\n{passage}\n{prose(60)}" for _ in range(5)] + [passage, passage, None, ""]
+    docs = spark.createDataFrame([(i, t, None, "web", None) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.text for r in remove_long_repeats(spark, docs, "").collect()}
+    assert all(kept[i] == t for i, t in enumerate(clean))
+    assert sorted(kept) == list(range(25)) and not any(passage[20:60] in t for t in kept.values())
+    assert remove_long_repeats(spark, docs.limit(0), "").count() == 0
