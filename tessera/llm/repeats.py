@@ -156,14 +156,14 @@ def _merged(covered: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, max_small_spans: int = 500_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, max_small_spans: int = 250_000) -> DataFrame:
     """Add ``spans`` (removed byte ranges) and ``kept`` (the remaining bytes) to every row of ``docs``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts elsewhere in the corpus, so every copy goes.
     Null and short texts lose nothing unless they repeat a long string; a null text has empty ``kept``.  A cut may split
     a character.  Repeated rows count as occurrences and are all returned; columns with these names are replaced.
 
-    Up to ``max_small_spans`` spans, of about 50 bytes each, are broadcast to the texts; beyond that both are shuffled.
+    Up to ``max_small_spans`` spans, of about 120 bytes each, are broadcast to the texts; beyond that both are shuffled.
     """
     docs = docs.drop("spans", "kept")
     found = written(repeated_spans(docs, length).withColumnRenamed("text_key", "_key"), "spans")
