@@ -246,13 +246,9 @@ def untaxed(lines: DataFrame) -> DataFrame:
     )
 
 
-def billed(lines: DataFrame, taxes: DataFrame | None, group: str) -> DataFrame:
-    """The finished lines of a charge that bears the taxes of ``group``.
-
-    Without ``taxes`` the lines stay open, so that the close can tax and finish those of all charges at once.
-    """
-    lines = lines.withColumn("_group", F.lit(group.upper()))
-    return lines if taxes is None else finish(taxed(lines, taxes))
+def billed(lines: DataFrame, taxes: DataFrame, group: str) -> DataFrame:
+    """The finished lines of a charge that bears the taxes of ``group``."""
+    return finish(taxed(lines.withColumn("_group", F.lit(group.upper())), taxes))
 
 
 def finish(lines: DataFrame) -> DataFrame:
@@ -364,387 +360,441 @@ def branch_average_ticket(invoices: DataFrame, periods: Periods, ticket_statuses
     return g.withColumn("ticket_medio", ticket)
 
 
-def ticket_channel_totals(invoices: DataFrame, params: CloseParams) -> DataFrame:
-    """Per period and branch: the average ticket and count and value per channel."""
-    i = _ticket_invoices(invoices, params.periods)
-    billed = (norm("faturado") == "T") & (norm("tipo_faturamento") == "FATURAMENTO")
-    ch = classify_channel(F.col("origem_pedido"), params.own_site, params.mf_origins)
-    aggs = [
-        F.sum(F.when(is_in("status_workflow", params.ticket_statuses), F.col("valor_nota"))).alias("_num"),
-        F.count(F.when(billed, 1)).alias("_den"),
-    ]
-    for code in ("SP", "MP", "MF"):
-        aggs.append(F.count(F.when(ch == code, 1)).alias(f"n_{code}"))
-        aggs.append(F.sum(F.when(ch == code, F.col("valor_nota"))).alias(f"v_{code}"))
-    g = i.groupBy("p_start", "p_end", "p_ticket_end", "num_filial").agg(*aggs)
+def invoice_totals(invoices: DataFrame, params: CloseParams) -> DataFrame:
+    """Per period and branch, in one pass over the invoices: the average ticket, count and value per channel, and the
+    value of marketplace invoices above zero.
+
+    Tickets count valid invoices up to the ticket end, the marketplace value all invoices up to the period's end.
+    """
+    i = invoices.filter(F.col("pedidov").isNotNull()).select(
+        "num_filial", "data_nf", "valor_nota", "origem_pedido", "status_workflow", "faturado", "tipo_faturamento", "cancelada",
+    )
+    i = attach_periods(i, "data_nf", params.periods, end="p_last").withColumn("channel", invoice_channel(i, params))
+    kind, value, channel = norm("tipo_faturamento"), F.col("valor_nota"), F.col("channel")
+    valid = (F.col("data_nf") <= F.col("p_ticket_end")) & (norm("cancelada") == "F") & (kind != "OUTRO")
+    billed_orders = valid & (norm("faturado") == "T") & (kind == "FATURAMENTO")
+    per_channel = [agg for code in ("SP", "MP", "MF") for agg in (
+        F.count(F.when(valid & (channel == code), 1)).alias(f"n_{code}"),
+        F.sum(F.when(valid & (channel == code), value)).alias(f"v_{code}"))]
+    g = i.groupBy("p_start", "p_end", "p_ticket_end", "num_filial").agg(
+        F.sum(F.when(valid & is_in("status_workflow", params.ticket_statuses), value)).alias("_num"),
+        F.count(F.when(billed_orders, 1)).alias("_den"),
+        F.sum(F.when((F.col("data_nf") <= F.col("p_end")) & (value > 0) & (channel == "MP"), value)).alias("marketplace"),
+        *per_channel)
     ticket = F.when(F.col("_den") > 0, F.col("_num").cast("decimal(30,8)") / F.col("_den").cast("decimal(20,0)"))
     return g.withColumn("ticket", ticket)
 
 
-def _tiers_of_branches(tiers: DataFrame, branches: DataFrame, ident: str, sub: str) -> DataFrame:
-    t = tiers.filter((norm("mainidentifier") == ident) & (norm("subidentifier") == sub)).select(
-        "client", "descricao", "lowerrange", "upperrange", "takerate",
-    ).distinct()
-    b = branches.select("numfilial", "nomeprocesso")
-    return t.join(F.broadcast(b), norm(t["client"]) == norm(b["nomeprocesso"]), "inner").select(
-        "numfilial", "nomeprocesso", "descricao", "lowerrange", "upperrange", "takerate",
-    ).distinct()
+# --------------------------------------------------------------------------- priced usage
 
+# Rules are named by main rule and subrule.  Usage is counted for a branch, for a storefront account or for a client.
+STORAGE, BY_WEIGHT, HANDLED = "ARMZ/LC_PDR", "MOV/MOV_PDR", "MOV/MOV_SC"
+SHARE, SHARE_OF_CLIENT, SELLERS, TELESALES = "VTEX/RVS_PDR", "VTEX/VTX_PDR", "VTEX/WTL_PDR", "SAC/SAC_TVGMV"
+SUPPORT, PLATFORM, REIMBURSEMENT = "SAC/SAC_FX", "VTEX/AA_FIXO", "REEMBOLSO/RMB_PDR"
+OVERTIME, SETUP, COUNTING, REVERSAL, SATURDAYS = (
+    "SAC/SAC_HRX", "CADPROD/CAD_PDR", "INV/INV_PDR", "ESTORNO/EST_PDR", "SAB/SAB_PDR")
+BLOCK_SIZE, BLOCK_PRICE = "SAB/SAB_PDR_QNT", "SAB/SAB_PDR_VAL"
 
-def tier_fits(v: Column, lower: Column, upper: Column) -> Column:
-    """A value fits a closed tier, or the open top tier written as upper < lower."""
-    return ((lower <= v) & (v <= upper)) | ((upper < lower) & (lower < v))
+OF_BRANCHES = (STORAGE, BY_WEIGHT, HANDLED)
+OF_ACCOUNTS = (SHARE, SELLERS)
+OF_ORDERS = (SHARE, SHARE_OF_CLIENT, SELLERS, TELESALES)
+PERCENTAGES = (SHARE, SHARE_OF_CLIENT, TELESALES)
+FIXED = (SUPPORT, PLATFORM, REIMBURSEMENT)
+OF_FORMS = (OVERTIME, SETUP, COUNTING, REVERSAL, SATURDAYS)
 
+# Rule groups taxed under another name than their own.
+TAX_GROUPS = {"SAB": "CADPROD", "REEMBOLSO": "RMB", "ESTORNO": "RMB"}
 
-def _commission_lines(df: DataFrame, params: CloseParams, regra: str, subregra: str,
-                      quantidade: Column | None, total: Column, period_end: str) -> DataFrame:
-    lines = charge_line(
-        df, run_ts=params.run_ts, filial=F.col("nomeprocesso"), regra=F.lit(regra), subregra=F.lit(subregra),
-        descricao=F.col("descricao"), quantidade=quantidade, valortotal=total,
-        preco=F.col("takerate"), unidade=F.lit("R$"), base=times(total, F.col("takerate")),
-        period_end=period_end,
-    )
-    return finish(untaxed(lines))
+USAGE_KEYS = ("p_start", "p_end", "pair", "place", "u_item", "u_criteria")
+USAGE_SCHEMA = (f"p_start timestamp_ntz, p_end timestamp_ntz, pair string, place string, u_item string, u_criteria string, "
+                f"quantity bigint, amount {EXACT}, day timestamp_ntz, label string")
 
 
-# --------------------------------------------------------------------------- charges
+def _pair(main: str, sub: str) -> Column:
+    return F.concat(norm(main), F.lit("/"), norm(sub))
 
 
-def charge_storage_peak(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
-    """Peak day's positions per branch and type times the ARMZ/LC_PDR price, ARMZ tax."""
+def _usage(df: DataFrame, place: str, **given: Column) -> DataFrame:
+    """Usage rows of ``df``, which has the period and the ``pair`` of the rule that prices them.
+
+    Items and criteria that aren't given are blank, as in rules that don't ask for them.
+    """
+    def column(name: str, kind: str, default: str | None = None) -> Column:
+        return given.get(name, F.lit(default)).cast(kind).alias(name)
+
+    return df.select(
+        "p_start", "p_end", "pair", F.col(place).cast("string").alias("place"), column("u_item", "string", ""),
+        column("u_criteria", "string", ""), column("quantity", "bigint"), column("amount", EXACT), column("day", "timestamp_ntz"),
+        column("label", "string"))
+
+
+def storage_usage(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Positions on the peak day of each branch and storage type; of equal days the earliest."""
     d = daily_positions(t.wms_positions, t.branches, params.periods).filter(F.col("tipo").isNotNull())
     w = Window.partitionBy("p_start", "p_end", "numfilial", "tipo").orderBy(
         F.col("qtde").desc_nulls_last(), F.col("datainclusao").asc(),
     )
-    peak = d.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    r = branch_rules(t.billing_rules, t.branches, "ARMZ", "LC_PDR").select(
-        F.col("numfilial").alias("_r_filial"), "mainrule", "subrule", "item", "price", "unit",
-    )
-    j = peak.join(F.broadcast(r), (peak["numfilial"] == r["_r_filial"]) & (norm(r["item"]) == norm(peak["tipo"])))
-    lines = charge_line(
-        j, run_ts=params.run_ts, filial=F.col("codfilial"), regra=F.col("mainrule"), subregra=F.col("subrule"),
-        descricao=F.col("item"), quantidade=F.col("qtde"), valortotal=None, preco=F.col("price"),
-        unidade=F.col("unit"), base=times(F.col("qtde"), F.coalesce("price", zero_rate())),
-        datapico=F.col("datainclusao"),
-    )
-    return billed(lines, taxes, "ARMZ")
-
-
-def charge_stock_insurance(stock: DataFrame, rules: DataFrame, branches: DataFrame, params: CloseParams,
-                           taxes: DataFrame | None) -> DataFrame:
-    """The largest stock value counted in the period times the ARMZ/SG_PDR percentage, ARMZ tax.
-
-    Of equal values the earliest day is named; a branch whose counts have no value gets no line.
-    """
-    s = stock.filter("valorestoque is not null").select("filial", "dia", "valorestoque")
-    b = branches.select("codfilial", "numfilial")
-    s = attach_periods(s, "dia", params.periods).join(F.broadcast(b), norm("filial") == norm("codfilial"))
-    peak = s.groupBy("p_start", "p_end", F.col("numfilial").alias("_filial"), F.col("codfilial").alias("_code")).agg(
-        F.min(F.struct((-F.col("valorestoque")).alias("less"), "dia")).alias("_peak"))
-    r = branch_rules(rules, branches, "ARMZ", "SG_PDR").filter(norm("item") == "SEGURO")
-    value = -F.col("_peak.less")
-    lines = charge_line(
-        peak.join(F.broadcast(r), F.col("_filial") == F.col("numfilial")), run_ts=params.run_ts, filial=F.col("_code"),
-        regra=F.col("mainrule"), subregra=F.col("subrule"), descricao=F.col("item"), quantidade=None, valortotal=value,
-        preco=F.col("price"), unidade=F.col("unit"), base=percent_of(value, F.coalesce("price", zero_rate())),
-        datapico=F.col("_peak.dia"))
-    return billed(lines, taxes, "ARMZ")
+    peak = d.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").withColumn("pair", F.lit(STORAGE))
+    return _usage(peak, "numfilial", u_item=norm("tipo"), quantity=F.col("qtde"), day=F.col("datainclusao"), label=F.col("codfilial"))
 
 
-def _handling_sums(t: CloseInputs, params: CloseParams, by_class: bool, absolute: bool) -> DataFrame:
+def _handling_sums(t: CloseInputs, params: CloseParams, absolute: bool) -> DataFrame:
+    """Units per period, branch, weight class and measure."""
     p = params.periods.frame(t.handling_lines.sparkSession).select("p_start", "p_end")
     starts = [ts_lit(s) for s, _ in params.periods.bounds]
     h = t.handling_lines.filter(F.col("periodo").isin(*starts))
     h = h.join(p, h["periodo"] == p["p_start"])
-    keys = ["p_start", "p_end", "numfilial"] + ([norm("categoria_peso").alias("classe")] if by_class else [])
-    sums = h.groupBy(*keys).agg(*[F.sum(F.abs(m) if absolute else F.col(m)).alias(m) for m in HANDLING_MEASURES])
+    keys = ["p_start", "p_end", "numfilial", "classe"]
+    sums = h.withColumn("classe", norm("categoria_peso")).groupBy(*keys).agg(
+        *[F.sum(F.abs(m) if absolute else F.col(m)).alias(m) for m in HANDLING_MEASURES])
     measures = F.array(*[F.struct(F.lit(m).alias("medida"), F.col(m).alias("unidades")) for m in HANDLING_MEASURES])
-    return sums.select(*[c for c in sums.columns if c not in HANDLING_MEASURES], F.inline(measures))
+    return sums.select(*keys, F.inline(measures))
 
 
-def charge_handling_by_weight(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
-    """Absolute handling units per branch, weight class and measure times MOV/MOV_PDR, MOV tax."""
-    s = _handling_sums(t, params, by_class=True, absolute=True)
-    r = branch_rules(t.billing_rules, t.branches, "MOV", "MOV_PDR").select(
-        F.col("numfilial").alias("_r_filial"), "client", "mainrule", "subrule", "item", "criteria", "price", "unit",
-    )
-    j = s.join(F.broadcast(r), (s["numfilial"] == r["_r_filial"]) & (norm(r["item"]) == norm(s["medida"]))
-               & (norm(r["criteria"]) == s["classe"]))
-    lines = charge_line(
-        j, run_ts=params.run_ts, filial=F.col("client"), regra=F.col("mainrule"), subregra=F.col("subrule"),
-        descricao=F.concat(F.col("item"), F.lit(" - "), F.col("criteria")), quantidade=F.col("unidades"),
-        valortotal=None, preco=F.col("price"), unidade=F.col("unit"),
-        base=times(F.col("unidades"), F.coalesce("price", zero_rate())),
-    )
-    return billed(lines, taxes, "MOV")
-
+def handling_usage(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Units handled per branch and measure, for each weight class and for all classes together."""
+    levels = F.array(F.struct(F.lit(BY_WEIGHT).alias("pair"), F.col("classe").alias("criteria")),
+                     F.struct(F.lit(HANDLED).alias("pair"), F.lit("").alias("criteria")))
+    s = _handling_sums(t, params, absolute=True).select("p_start", "p_end", "numfilial", "medida", "unidades", F.inline(levels))
+    s = s.groupBy("p_start", "p_end", "numfilial", "medida", "pair", "criteria").agg(F.sum("unidades").alias("unidades"))
+    return _usage(s, "numfilial", u_item=norm("medida"), u_criteria=F.col("criteria"), quantity=F.col("unidades"))
 
-def charge_handling_flat(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
-    """Absolute handling units per branch and measure times MOV/MOV_SC, MOV tax."""
-    s = _handling_sums(t, params, by_class=False, absolute=True)
-    r = branch_rules(t.billing_rules, t.branches, "MOV", "MOV_SC").select(
-        F.col("numfilial").alias("_r_filial"), "client", "mainrule", "subrule", "item", "price", "unit",
-    )
-    j = s.join(F.broadcast(r), (s["numfilial"] == r["_r_filial"]) & (norm(r["item"]) == norm(s["medida"])))
-    lines = charge_line(
-        j, run_ts=params.run_ts, filial=F.col("client"), regra=F.col("mainrule"), subregra=F.col("subrule"),
-        descricao=F.col("item"), quantidade=F.col("unidades"), valortotal=None, preco=F.col("price"),
-        unidade=F.col("unit"), base=times(F.col("unidades"), F.coalesce("price", zero_rate())),
-    )
-    return billed(lines, taxes, "MOV")
 
+def order_usage(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Value, telesales value and number of sellers of each account's live storefront orders."""
+    def use(pair: str, quantity: Column, amount: Column) -> Column:
+        return F.struct(F.lit(pair).alias("pair"), quantity.cast("bigint").alias("q"), amount.cast(EXACT).alias("v"))
 
-def charge_handling_signed(t: CloseInputs, params: CloseParams) -> DataFrame:
-    """Deprecated signed handling charge by the old per-measure rules, untaxed."""
-    s = _handling_sums(t, params, by_class=True, absolute=False)
-    r = branch_rules(t.billing_rules, t.branches, "MOV", SIGNED_HANDLING_SUBRULES.values()).select(
-        F.col("numfilial").alias("_r_filial"), "mainrule", "subrule", "item", "criteria", "price", "unit",
-    )
-    j = s.join(F.broadcast(r), (s["numfilial"] == r["_r_filial"]) & (norm(r["item"]) == norm(s["medida"]))
-               & (norm(r["criteria"]) == s["classe"]))
-    return j.select(
-        ts_lit(params.run_ts).alias("dataconsulta"),
-        F.lit(None).cast("timestamp_ntz").alias("datapico"),
-        F.col("numfilial").cast("bigint").alias("filial"),
-        F.col("mainrule").alias("regra"),
-        F.col("subrule").alias("subregra"),
-        F.col("item").alias("descricao"),
-        F.col("unidades").cast("bigint").alias("quantidade"),
-        F.lit(None).cast(MONEY).alias("valortotal"),
-        F.col("price").cast(RATE).alias("preco"),
-        F.concat(F.col("unit"), F.lit(" - "), F.col("criteria")).alias("unidade"),
-        cents(times(F.col("unidades"), F.coalesce("price", zero_rate()))).alias("valorfinal"),
-    )
+    none = F.lit(None)
+    totals = live_order_totals(t.storefront_orders, params.periods, params.live_statuses)
+    uses = F.array(use(SHARE, none, F.col("total")), use(SHARE_OF_CLIENT, none, F.col("total")),
+                   use(SELLERS, F.col("sellers"), none), use(TELESALES, none, F.col("tele_total")))
+    o = totals.select("p_start", "p_end", "account", "tele_orders", F.inline(uses)).filter(
+        (F.col("pair") != TELESALES) | (F.col("tele_orders") > 0))
+    return _usage(o, "account", quantity=F.col("q"), amount=F.col("v"))
 
 
-def charge_gmv_per_invoice(t: CloseInputs, params: CloseParams) -> DataFrame:
-    """Own-site invoices priced by the VNF/SP tier their own value fits; summed per tier."""
-    i = t.erp_invoices.filter(F.col("pedidov").isNotNull()).select(
-        "num_filial", "data_nf", "nota", "pedidov", "valor_nota", "quantidade", "evento", "origem_pedido",
-    )
-    i = attach_periods(i, "data_nf", params.periods)
-    i = i.filter(invoice_channel(i, params) == "SP")
-    tiers = _tiers_of_branches(t.gmv_tiers, t.branches, "VNF", "SP")
-    j = i.join(F.broadcast(tiers), (i["num_filial"] == tiers["numfilial"])
-               & tier_fits(i["valor_nota"], tiers["lowerrange"], tiers["upperrange"]))
-    # invoices repeated in these fields count once per tier, whatever the case and trailing blanks of their text
-    j = j.withColumns({c: norm(c) for c in ("nota", "evento")}).dropDuplicates([
-        "p_start", "p_end", "numfilial", "descricao", "lowerrange", "upperrange", "takerate",
-        "nota", "pedidov", "valor_nota", "quantidade", "evento"])
-    g = j.groupBy("p_start", "p_end", "numfilial", "nomeprocesso", "descricao", "lowerrange", "upperrange",
-                  "takerate").agg(F.sum("valor_nota").cast("decimal(20,2)").alias("_total"))
-    return _commission_lines(g, params, "VNF", "SP", None, F.col("_total"), "p_end")
+def form_usage(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """What each client's latest form of a period says yes to, with its quantity."""
+    def answer(pair: str, flag: str, quantity: Column) -> Column:
+        return F.struct(F.lit(pair).alias("pair"), (norm(flag) == "SIM").alias("yes"), quantity.cast("bigint").alias("q"))
 
+    answers = F.array(
+        answer(OVERTIME, "id_sac", F.col("n_hrx")), answer(SETUP, "id_cadprod", F.col("n_cadprod")),
+        answer(COUNTING, "id_invmensal", F.col("n_invmensal")), answer(REVERSAL, "id_estornos", F.lit(1)),
+        answer(SATURDAYS, "id_sab", F.col("n_sabqnt")))
+    f = latest_forms(t.forms, params.periods).select("p_start", "p_end", norm("cliente").alias("client"), F.inline(answers))
+    return _usage(f.filter("yes"), "client", quantity=F.col("q"))
 
-def _charge_gmv_ticket(t: CloseInputs, params: CloseParams, channel: str, totals: DataFrame | None = None) -> DataFrame:
-    totals = totals if totals is not None else ticket_channel_totals(t.erp_invoices, params)
-    tiers = _tiers_of_branches(t.gmv_tiers, t.branches, "TM", channel)
-    g = totals.filter(F.col("ticket").isNotNull() & (F.col("ticket") != 0))
-    j = g.join(F.broadcast(tiers), (g["num_filial"] == tiers["numfilial"])
-               & tier_fits(g["ticket"], tiers["lowerrange"], tiers["upperrange"]))
-    return _commission_lines(j, params, "TM", channel, F.col(f"n_{channel}"),
-                             F.col(f"v_{channel}").cast("decimal(20,2)"), "p_ticket_end")
 
+USAGE_SOURCES = (
+    (storage_usage, (STORAGE,)), (handling_usage, (BY_WEIGHT, HANDLED)), (order_usage, OF_ORDERS), (form_usage, OF_FORMS),
+)
 
-def charge_gmv_ticket_site(t: CloseInputs, params: CloseParams, totals: DataFrame | None = None) -> DataFrame:
-    return _charge_gmv_ticket(t, params, "SP", totals)
 
+def priced_rules(t: CloseInputs, pairs: Iterable[str]) -> DataFrame:
+    """The distinct rules of ``pairs`` for each branch of their client, with the keys of the usage they price.
 
-def charge_gmv_ticket_marketplace(t: CloseInputs, params: CloseParams, totals: DataFrame | None = None) -> DataFrame:
-    return _charge_gmv_ticket(t, params, "MP", totals)
+    Support fees of one item, price and unit add up to one rule.  A client's Saturday rules become one rule with the
+    size and price of a block; of several sizes or prices the largest counts.
+    """
+    pairs = [*pairs, *((BLOCK_SIZE, BLOCK_PRICE) if SATURDAYS in pairs else ())]
+    r = t.billing_rules.withColumn("pair", _pair("mainrule", "subrule")).filter(F.col("pair").isin(pairs)).distinct()
+    b = t.branches.select("numfilial", "nomeprocesso", "nomefilialvtex")
+    r = r.join(F.broadcast(b), norm("client") == norm("nomeprocesso"))
+    pair, price = F.col("pair"), F.coalesce("price", zero_rate())
+    place = (F.when(pair.isin(*OF_BRANCHES), F.col("numfilial").cast("string"))
+             .when(pair.isin(*OF_ACCOUNTS), norm("nomefilialvtex")).otherwise(norm("client")))
+    layout = ("numfilial", "pair", "place", "u_item", "u_criteria", "client", "mainrule", "subrule", "item", "price", "unit",
+              "fee", "size")
+
+    def laid_out(df: DataFrame, **columns: Column) -> DataFrame:
+        return df.withColumns(columns).select(*layout)
+
+    none, blank = F.lit(None).cast(RATE), F.lit("")
+    parts = [laid_out(
+        r.filter(~pair.isin(SUPPORT, SATURDAYS, BLOCK_SIZE, BLOCK_PRICE)), place=place, size=none,
+        u_item=F.when(pair.isin(*OF_BRANCHES), norm("item")).otherwise(blank),
+        u_criteria=F.when(pair == BY_WEIGHT, norm("criteria")).otherwise(blank),
+        item=F.when(pair == BY_WEIGHT, F.concat("item", F.lit(" - "), "criteria")).otherwise(F.col("item")),
+        fee=F.when(pair == REIMBURSEMENT, F.col("price")).otherwise(price).cast(EXACT))]
+    if SUPPORT in pairs:
+        fees = r.filter(pair == SUPPORT).groupBy("numfilial", "pair", norm("item").alias("_item"), "price", norm("unit").alias("_unit")).agg(
+            *(F.min(c).alias(c) for c in ("item", "unit", "client", "mainrule", "subrule")), F.sum(price).cast(EXACT).alias("fee"))
+        parts.append(laid_out(fees, place=norm("client"), u_item=blank, u_criteria=blank, size=none))
+    if SATURDAYS in pairs:
+        blocks = r.filter(pair.isin(SATURDAYS, BLOCK_SIZE, BLOCK_PRICE)).groupBy("numfilial", "nomeprocesso").agg(
+            F.min(F.when(pair == SATURDAYS, F.col("client"))).alias("client"),
+            F.max(F.when(pair == BLOCK_SIZE, F.col("price"))).alias("size"),
+            F.max(F.when(pair == BLOCK_PRICE, F.col("price"))).alias("price"))
+        parts.append(laid_out(
+            blocks.filter("client is not null"), pair=F.lit(SATURDAYS), place=norm("client"), u_item=blank, u_criteria=blank,
+            mainrule=F.lit("SAB"), subrule=F.lit("SAB_PDR"), item=F.lit("Trabalho aos Sabados"), unit=F.lit("R$"),
+            fee=F.lit(None).cast(EXACT)))
+    return reduce(DataFrame.union, parts)
+
+
+def priced_lines(t: CloseInputs, params: CloseParams, pairs: Iterable[str]) -> DataFrame:
+    """Untaxed lines of all rules of ``pairs``: one usage table meets one rule table.
+
+    Rules without usage give no line, but fixed fees always apply and services that no form asks for cost zero.
+    """
+    pairs = tuple(pairs)
+    used = [source(t, params) for source, served in USAGE_SOURCES if set(served) & set(pairs)]
+    usage = reduce(DataFrame.union, used) if used else t.billing_rules.sparkSession.createDataFrame([], USAGE_SCHEMA)
+    rules = for_each_period(priced_rules(t, pairs), params.periods)
+    j = rules.join(usage.withColumn("used", F.lit(True)), list(USAGE_KEYS), "left")
+    pair, used, quantity, size = F.col("pair"), F.col("used").isNotNull(), F.col("quantity"), F.col("size")
+    j = j.filter(used | pair.isin(*FIXED, *OF_FORMS))
+    blocks = F.ceil(quantity.cast("decimal(20,0)") / F.nullif(size, zero_rate()))
+    quantity = (F.when(pair == REIMBURSEMENT, F.lit(1)).when(pair.isin(*OF_FORMS) & ~used, F.lit(0))
+                .when(pair == SATURDAYS, F.when(blocks.isNotNull(), F.greatest(F.lit(1), blocks.cast("bigint"))))
+                .otherwise(quantity))
+    j = j.withColumn("quantity", quantity.cast("bigint"))
+    price = F.when(pair == SATURDAYS, F.col("price")).otherwise(F.coalesce("price", zero_rate()))
+    base = (F.when(pair.isin(*FIXED), F.col("fee")).when(pair.isin(*PERCENTAGES), percent_of(F.col("amount"), price).cast(EXACT))
+            .otherwise(times(F.col("quantity"), price)))
+    lines = charge_line(
+        j, run_ts=params.run_ts, filial=F.coalesce("label", "client"), regra=F.col("mainrule"), subregra=F.col("subrule"),
+        descricao=F.col("item"), quantidade=F.col("quantity"), preco=F.col("price"), unidade=F.col("unit"), base=base,
+        valortotal=F.when(pair == SUPPORT, F.col("fee")).otherwise(F.col("amount")), datapico=F.col("day"))
+    group = norm("regra")
+    for rule, name in TAX_GROUPS.items():
+        group = F.when(norm("regra") == rule, F.lit(name)).otherwise(group)
+    return lines.withColumn("_group", group)
 
 
-def charge_gmv_ticket_mf(t: CloseInputs, params: CloseParams, totals: DataFrame | None = None) -> DataFrame:
-    """Commission on the channel whose origins ``params.mf_origins`` lists; without any, no line."""
-    lines = _charge_gmv_ticket(t, params, "MF", totals)
-    return lines if params.mf_origins else lines.filter(F.lit(False))
+def _priced(t: CloseInputs, params: CloseParams, taxes: DataFrame, pair: str) -> DataFrame:
+    return finish(taxed(priced_lines(t, params, [pair]), taxes))
 
 
-def charge_gmv_volume(t: CloseInputs, params: CloseParams) -> DataFrame:
-    """The period's positive marketplace total priced by the SR/MP tier it fits."""
-    i = t.erp_invoices.filter(F.col("pedidov").isNotNull() & (F.col("valor_nota") > 0)).select(
-        "num_filial", "data_nf", "valor_nota", "origem_pedido",
-    )
-    i = attach_periods(i, "data_nf", params.periods)
-    g = i.filter(invoice_channel(i, params) == "MP").groupBy("p_start", "p_end", "num_filial").agg(
-        F.sum("valor_nota").cast("decimal(20,2)").alias("_total"),
-    )
-    tiers = _tiers_of_branches(t.gmv_tiers, t.branches, "SR", "MP")
-    j = g.join(F.broadcast(tiers), (g["num_filial"] == tiers["numfilial"])
-               & tier_fits(g["_total"], tiers["lowerrange"], tiers["upperrange"]))
-    return _commission_lines(j, params, "GMV", "SR", None, F.col("_total"), "p_end")
+def charge_storage_peak(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """Peak day's positions per branch and type times the ARMZ/LC_PDR price, ARMZ tax."""
+    return _priced(t, params, taxes, STORAGE)
 
 
-def _rule_periods(t: CloseInputs, params: CloseParams, mainrule: str, subrule: str) -> DataFrame:
-    """A rule applies once in every requested period."""
-    return for_each_period(branch_rules(t.billing_rules, t.branches, mainrule, subrule), params.periods)
+def charge_handling_by_weight(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """Absolute handling units per branch, weight class and measure times MOV/MOV_PDR, MOV tax."""
+    return _priced(t, params, taxes, BY_WEIGHT)
 
 
-def _std_line(df: DataFrame, params: CloseParams, quantidade, valortotal, base) -> DataFrame:
-    return charge_line(
-        df, run_ts=params.run_ts, filial=F.col("client"), regra=F.col("mainrule"), subregra=F.col("subrule"),
-        descricao=F.col("item"), quantidade=quantidade, valortotal=valortotal, preco=F.col("price"),
-        unidade=F.col("unit"), base=base,
-    )
+def charge_handling_flat(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """Absolute handling units per branch and measure times MOV/MOV_SC, MOV tax."""
+    return _priced(t, params, taxes, HANDLED)
 
 
-def charge_support_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
+def charge_support_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
     """Sum of SAC/SAC_FX prices per branch, item, price and unit; SAC tax."""
-    r = _rule_periods(t, params, "SAC", "SAC_FX")
-    g = r.groupBy("p_start", "p_end", "numfilial", norm("item").alias("_item"), "price", norm("unit").alias("_unit")).agg(
-        F.min("item").alias("item"), F.min("unit").alias("unit"), F.min("client").alias("client"), F.min("mainrule").alias("mainrule"), F.min("subrule").alias("subrule"),
-        F.sum(F.coalesce("price", zero_rate())).alias("_sum"),
-    )
-    lines = _std_line(g, params, None, F.col("_sum"), F.col("_sum"))
-    return billed(lines, taxes, "SAC")
+    return _priced(t, params, taxes, SUPPORT)
 
 
-def charge_platform_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
+def charge_platform_fixed(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
     """One line per VTEX/AA_FIXO rule at its price; VTEX tax."""
-    r = _rule_periods(t, params, "VTEX", "AA_FIXO")
-    lines = _std_line(r, params, None, None, F.coalesce("price", zero_rate()))
-    return billed(lines, taxes, "VTEX")
+    return _priced(t, params, taxes, PLATFORM)
 
 
-def charge_reimbursement(t: CloseInputs, params: CloseParams, taxes: DataFrame | None) -> DataFrame:
+def charge_reimbursement(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
     """One unit at the REEMBOLSO/RMB_PDR price; a NULL price stays NULL; RMB tax."""
-    r = _rule_periods(t, params, "REEMBOLSO", "RMB_PDR")
-    lines = _std_line(r, params, F.lit(1), None, F.col("price"))
-    return billed(lines, taxes, "RMB")
-
-
-def _order_share(t: CloseInputs, params: CloseParams, taxes: DataFrame | None, subrule: str,
-                 group: str | None, match: str, totals: DataFrame | None) -> DataFrame:
-    totals = totals if totals is not None else live_order_totals(
-        t.storefront_orders, params.periods, params.live_statuses)
-    mainrule = "SAC" if subrule == "SAC_TVGMV" else "VTEX"
-    r = branch_rules(t.billing_rules, t.branches, mainrule, subrule)
-    key = norm(r["nomefilialvtex"]) if match == "account" else norm(r["client"])
-    j = r.join(totals, key == totals["account"], "inner")
-    if subrule == "SAC_TVGMV":
-        j = j.filter(F.col("tele_orders") > 0).withColumn("_v", F.col("tele_total"))
-    else:
-        j = j.filter(F.col("orders") > 0).withColumn("_v", F.col("total"))
-    base = percent_of(F.coalesce(F.col("_v"), F.lit(0)), F.coalesce("price", zero_rate()))
-    base = F.when(F.col("_v").isNotNull(), base)
-    lines = _std_line(j, params, None, F.col("_v"), base)
-    if group is None:
-        return lines
-    return billed(lines, taxes, group)
-
-
-def charge_telesales(t: CloseInputs, params: CloseParams, taxes: DataFrame | None,
-                     totals: DataFrame | None = None) -> DataFrame:
+    return _priced(t, params, taxes, REIMBURSEMENT)
+
+
+def charge_telesales(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
     """Percentage of live telesales-coupon orders of the rule's client account; SAC tax."""
-    return _order_share(t, params, taxes, "SAC_TVGMV", "SAC", "client", totals)
+    return _priced(t, params, taxes, TELESALES)
 
 
-def charge_revenue_share(t: CloseInputs, params: CloseParams, taxes: DataFrame | None,
-                         totals: DataFrame | None = None) -> DataFrame:
+def charge_revenue_share(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
     """Percentage of the branch's live storefront order value; VTEX tax."""
-    return _order_share(t, params, taxes, "RVS_PDR", "VTEX", "account", totals)
+    return _priced(t, params, taxes, SHARE)
+
+
+def charge_per_seller(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """Distinct sellers of the branch's live orders times the VTEX/WTL_PDR price; VTEX tax."""
+    return _priced(t, params, taxes, SELLERS)
+
+
+def charge_support_overtime(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """Overtime hours of the latest form times the SAC/SAC_HRX price, or zero; SAC tax."""
+    return _priced(t, params, taxes, OVERTIME)
+
+
+def charge_product_setup(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """Products set up per the latest form times the CADPROD/CAD_PDR price, or zero; CADPROD tax."""
+    return _priced(t, params, taxes, SETUP)
+
+
+def charge_stock_count(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """Pieces counted per the latest form times the INV/INV_PDR price, or zero; INV tax."""
+    return _priced(t, params, taxes, COUNTING)
+
+
+def charge_reversal(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """One reversal at the ESTORNO/EST_PDR price when the latest form asks for it, else zero; RMB tax."""
+    return _priced(t, params, taxes, REVERSAL)
+
+
+def charge_saturday_shifts(t: CloseInputs, params: CloseParams, taxes: DataFrame) -> DataFrame:
+    """Blocks of Saturday orders from the latest form times the block price; CADPROD tax.
+
+    Where a client has several block sizes or prices, the largest counts.
+    """
+    return _priced(t, params, taxes, SATURDAYS)
 
 
-def charge_revenue_share_untaxed(t: CloseInputs, params: CloseParams, totals: DataFrame | None = None) -> DataFrame:
+def charge_revenue_share_untaxed(t: CloseInputs, params: CloseParams) -> DataFrame:
     """Deprecated revenue share matched on the rule's client, without tax."""
-    lines = _order_share(t, params, None, "VTX_PDR", None, "client", totals)
-    return lines.select(
+    return priced_lines(t, params, [SHARE_OF_CLIENT]).select(
         "dataconsulta", "filial", "NUM_FILIAL", "regra", "subregra", "descricao", "quantidade",
         cents(F.col("_valortotal")).alias("valortotal"), "preco", "unidade",
         cents(F.col("_base")).alias("valorfinal"),
     )
 
 
-def charge_per_seller(t: CloseInputs, params: CloseParams, taxes: DataFrame | None,
-                      totals: DataFrame | None = None) -> DataFrame:
-    """Distinct sellers of the branch's live orders times the VTEX/WTL_PDR price; VTEX tax."""
-    totals = totals if totals is not None else live_order_totals(
-        t.storefront_orders, params.periods, params.live_statuses)
-    r = branch_rules(t.billing_rules, t.branches, "VTEX", "WTL_PDR")
-    j = r.join(totals, norm(r["nomefilialvtex"]) == totals["account"], "inner").filter(F.col("orders") > 0)
-    lines = _std_line(j, params, F.col("sellers"), None, times(F.col("sellers"), F.coalesce("price", zero_rate())))
-    return billed(lines, taxes, "VTEX")
-
-
-def _with_form(t: CloseInputs, params: CloseParams, mainrule: str, subrule: str,
-               forms: DataFrame | None) -> DataFrame:
-    forms = forms if forms is not None else latest_forms(t.forms, params.periods)
-    r = _rule_periods(t, params, mainrule, subrule)
-    f = forms.select(
-        F.col("p_start").alias("_f_start"), F.col("p_end").alias("_f_end"), norm("cliente").alias("_f_client"),
-        *[c for c in forms.columns if c.startswith(("id_", "n_"))],
+def charge_handling_signed(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Deprecated signed handling charge by the old per-measure rules, untaxed."""
+    s = _handling_sums(t, params, absolute=False)
+    r = branch_rules(t.billing_rules, t.branches, "MOV", SIGNED_HANDLING_SUBRULES.values()).select(
+        F.col("numfilial").alias("_r_filial"), "mainrule", "subrule", "item", "criteria", "price", "unit",
+    )
+    j = s.join(F.broadcast(r), (s["numfilial"] == r["_r_filial"]) & (norm(r["item"]) == norm(s["medida"]))
+               & (norm(r["criteria"]) == s["classe"]))
+    return j.select(
+        ts_lit(params.run_ts).alias("dataconsulta"),
+        F.lit(None).cast("timestamp_ntz").alias("datapico"),
+        F.col("numfilial").cast("bigint").alias("filial"),
+        F.col("mainrule").alias("regra"),
+        F.col("subrule").alias("subregra"),
+        F.col("item").alias("descricao"),
+        F.col("unidades").cast("bigint").alias("quantidade"),
+        F.lit(None).cast(MONEY).alias("valortotal"),
+        F.col("price").cast(RATE).alias("preco"),
+        F.concat(F.col("unit"), F.lit(" - "), F.col("criteria")).alias("unidade"),
+        cents(times(F.col("unidades"), F.coalesce("price", zero_rate()))).alias("valorfinal"),
     )
-    return r.join(f, (r["p_start"] == f["_f_start"]) & (r["p_end"] == f["_f_end"])
-                  & (norm(r["client"]) == f["_f_client"]), "left")
-
 
-def _is_yes(c: str) -> Column:
-    return F.coalesce(norm(c) == "SIM", F.lit(False))
+def charge_stock_insurance(stock: DataFrame, rules: DataFrame, branches: DataFrame, params: CloseParams,
+                           taxes: DataFrame) -> DataFrame:
+    """The largest stock value counted in the period times the ARMZ/SG_PDR percentage, ARMZ tax.
 
+    Of equal values the earliest day is named; a branch whose counts have no value gets no line.
+    """
+    s = stock.filter("valorestoque is not null").select("filial", "dia", "valorestoque")
+    b = branches.select("codfilial", "numfilial")
+    s = attach_periods(s, "dia", params.periods).join(F.broadcast(b), norm("filial") == norm("codfilial"))
+    peak = s.groupBy("p_start", "p_end", F.col("numfilial").alias("_filial"), F.col("codfilial").alias("_code")).agg(
+        F.min(F.struct((-F.col("valorestoque")).alias("less"), "dia")).alias("_peak"))
+    r = branch_rules(rules, branches, "ARMZ", "SG_PDR").filter(norm("item") == "SEGURO")
+    value = -F.col("_peak.less")
+    lines = charge_line(
+        peak.join(F.broadcast(r), F.col("_filial") == F.col("numfilial")), run_ts=params.run_ts, filial=F.col("_code"),
+        regra=F.col("mainrule"), subregra=F.col("subrule"), descricao=F.col("item"), quantidade=None, valortotal=value,
+        preco=F.col("price"), unidade=F.col("unit"), base=percent_of(value, F.coalesce("price", zero_rate())),
+        datapico=F.col("_peak.dia"))
+    return billed(lines, taxes, "ARMZ")
 
-def _form_quantity_charge(t: CloseInputs, params: CloseParams, taxes: DataFrame | None, mainrule: str, subrule: str,
-                          flag: str, count: str, group: str, forms: DataFrame | None) -> DataFrame:
-    j = _with_form(t, params, mainrule, subrule, forms)
-    q = F.when(_is_yes(flag), F.col(count)).otherwise(F.lit(0))
-    lines = _std_line(j, params, q, None, times(q, F.coalesce("price", zero_rate())))
-    return billed(lines, taxes, group)
 
+# --------------------------------------------------------------------------- commissions
 
-def charge_support_overtime(t, params, taxes, forms=None) -> DataFrame:
-    """Overtime hours of the latest form times the SAC/SAC_HRX price, or zero; SAC tax."""
-    return _form_quantity_charge(t, params, taxes, "SAC", "SAC_HRX", "id_sac", "n_hrx", "SAC", forms)
+# Tiers are named by main and sub identifier: own-site invoices by their value, channels by the branch's average ticket,
+# and marketplace sales by their total.
+PER_INVOICE, VOLUME = "VNF/SP", "SR/MP"
+TICKET_SITE, TICKET_MARKETPLACE, TICKET_MF = "TM/SP", "TM/MP", "TM/MF"
 
 
-def charge_product_setup(t, params, taxes, forms=None) -> DataFrame:
-    """Products set up per the latest form times the CADPROD/CAD_PDR price, or zero; CADPROD tax."""
-    return _form_quantity_charge(t, params, taxes, "CADPROD", "CAD_PDR", "id_cadprod", "n_cadprod", "CADPROD", forms)
+def branch_tiers(t: CloseInputs, pairs: Iterable[str]) -> DataFrame:
+    """Distinct tiers of ``pairs`` for each branch of their client."""
+    tiers = t.gmv_tiers.withColumn("pair", _pair("mainidentifier", "subidentifier")).filter(F.col("pair").isin(list(pairs)))
+    b = t.branches.select("numfilial", "nomeprocesso")
+    return tiers.join(F.broadcast(b), norm("client") == norm("nomeprocesso")).select(
+        "pair", "numfilial", "nomeprocesso", "descricao", "lowerrange", "upperrange", "takerate").distinct()
 
 
-def charge_stock_count(t, params, taxes, forms=None) -> DataFrame:
-    """Pieces counted per the latest form times the INV/INV_PDR price, or zero; INV tax."""
-    return _form_quantity_charge(t, params, taxes, "INV", "INV_PDR", "id_invmensal", "n_invmensal", "INV", forms)
+def tier_fits(v: Column, lower: Column, upper: Column) -> Column:
+    """A value fits a closed tier, or the open top tier written as upper < lower."""
+    return ((lower <= v) & (v <= upper)) | ((upper < lower) & (lower < v))
 
 
-def charge_reversal(t, params, taxes, forms=None) -> DataFrame:
-    """One reversal at the ESTORNO/EST_PDR price when the latest form asks for it, else zero; RMB tax."""
-    j = _with_form(t, params, "ESTORNO", "EST_PDR", forms)
-    q = F.when(_is_yes("id_estornos"), F.lit(1)).otherwise(F.lit(0))
-    lines = _std_line(j, params, q, None, times(q, F.coalesce("price", zero_rate())))
-    return billed(lines, taxes, "RMB")
+COMMISSION_COLUMNS = ("p_start", "p_end", "until", "numfilial", "nomeprocesso", "pair", "descricao", "takerate", "n", "total")
 
 
-def charge_saturday_shifts(t: CloseInputs, params: CloseParams, taxes: DataFrame | None, forms=None) -> DataFrame:
-    """Blocks of Saturday orders from the latest form times the block price; CADPROD tax.
+def invoice_commissions(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Own-site invoices summed per tier that their own value fits.
 
-    Where a client has several block sizes or prices, the largest counts.
+    Only these invoices are shuffled one by one: those repeated in number, order, value, quantity and event count once
+    for each tier, whatever the case and trailing blanks of their text.
     """
-    forms = forms if forms is not None else latest_forms(t.forms, params.periods)
-    rules = branch_rules(t.billing_rules, t.branches, "SAB", ("SAB_PDR", "SAB_PDR_QNT", "SAB_PDR_VAL"))
-    sub = norm("subrule")
-    per_branch = rules.groupBy("numfilial", "nomeprocesso").agg(
-        F.count(F.when(sub == "SAB_PDR", 1)).alias("_n"),
-        F.first(F.when(sub == "SAB_PDR", F.col("client")), ignorenulls=True).alias("client"),
-        F.max(F.when(sub == "SAB_PDR_QNT", F.col("price"))).alias("_size"),
-        F.max(F.when(sub == "SAB_PDR_VAL", F.col("price"))).alias("_block_price"),
-    ).filter(F.col("_n") > 0)
-    r = for_each_period(per_branch, params.periods)
-    f = forms.select(
-        F.col("p_start").alias("_f_start"), F.col("p_end").alias("_f_end"), norm("cliente").alias("_f_client"),
-        "id_sab", "n_sabqnt",
+    i = t.erp_invoices.filter(F.col("pedidov").isNotNull()).select(
+        "num_filial", "data_nf", "nota", "pedidov", "valor_nota", "quantidade", "evento", "origem_pedido",
     )
-    j = r.join(f, (r["p_start"] == f["_f_start"]) & (r["p_end"] == f["_f_end"])
-               & (norm(r["nomeprocesso"]) == f["_f_client"]), "left")
-    size = F.col("_size")
-    blocks = F.greatest(F.lit(1).cast("decimal(20,0)"), F.ceil(F.col("n_sabqnt").cast("decimal(20,0)") / size))
-    q = (F.when(~_is_yes("id_sab"), F.lit(0))
-         .when(F.col("n_sabqnt").isNull() | size.isNull() | (size == 0), F.lit(None))
-         .otherwise(blocks)).cast("bigint")
+    i = attach_periods(i, "data_nf", params.periods)
+    i = i.filter(invoice_channel(i, params) == "SP")
+    fits = (F.col("num_filial") == F.col("numfilial")) & tier_fits(F.col("valor_nota"), F.col("lowerrange"), F.col("upperrange"))
+    j = i.join(F.broadcast(branch_tiers(t, [PER_INVOICE])), fits)
+    tier = ["p_start", "p_end", "numfilial", "nomeprocesso", "pair", "descricao", "lowerrange", "upperrange", "takerate"]
+    j = j.withColumns({c: norm(c) for c in ("nota", "evento")}).dropDuplicates(
+        [*(c for c in tier if c != "nomeprocesso"), "nota", "pedidov", "valor_nota", "quantidade", "evento"])
+    g = j.groupBy(*tier).agg(F.sum("valor_nota").cast("decimal(20,2)").alias("total"))
+    return g.withColumns({"until": F.col("p_end"), "n": F.lit(None).cast("bigint")}).select(*COMMISSION_COLUMNS)
+
+
+def total_commissions(t: CloseInputs, params: CloseParams, pairs: Iterable[str]) -> DataFrame:
+    """Totals per branch and channel with the tier that the average ticket or the marketplace total fits."""
+    def priced_by(pair: str, fitted: str, n: Column, total: str, until: str) -> Column:
+        return F.struct(F.lit(pair).alias("u_pair"), F.col(fitted).cast("decimal(38,16)").alias("fitted"),
+                        n.cast("bigint").alias("n"), F.col(total).cast("decimal(20,2)").alias("total"), F.col(until).alias("until"))
+
+    totals = F.array(
+        *(priced_by(pair, "ticket", F.col(f"n_{code}"), f"v_{code}", "p_ticket_end")
+          for pair, code in ((TICKET_SITE, "SP"), (TICKET_MARKETPLACE, "MP"), (TICKET_MF, "MF"))),
+        priced_by(VOLUME, "marketplace", F.lit(None), "marketplace", "p_end"))
+    g = invoice_totals(t.erp_invoices, params).select("p_start", "p_end", "num_filial", F.inline(totals)).filter("fitted != 0")
+    fits = ((F.col("num_filial") == F.col("numfilial")) & (F.col("u_pair") == F.col("pair"))
+            & tier_fits(F.col("fitted"), F.col("lowerrange"), F.col("upperrange")))
+    return g.join(branch_tiers(t, pairs), fits).select(*COMMISSION_COLUMNS)
+
+
+def commission_lines(t: CloseInputs, params: CloseParams, pairs: Iterable[str]) -> DataFrame:
+    """Finished lines of the commissions named by ``pairs``; they bear no tax.
+
+    The channel whose origins ``params.mf_origins`` lists has no lines without any.
+    """
+    by_total = [p for p in pairs if p != PER_INVOICE and (p != TICKET_MF or params.mf_origins)]
+    parts = [invoice_commissions(t, params)] if PER_INVOICE in pairs else []
+    if by_total or not parts:
+        parts.append(total_commissions(t, params, by_total))
+    pair, total = F.col("pair"), F.col("total")
     lines = charge_line(
-        j, run_ts=params.run_ts, filial=F.col("client"), regra=F.lit("SAB"), subregra=F.lit("SAB_PDR"),
-        descricao=F.lit("Trabalho aos Sabados"), quantidade=q, valortotal=None, preco=F.col("_block_price"),
-        unidade=F.lit("R$"), base=times(q, F.col("_block_price")),
-    )
-    return billed(lines, taxes, "CADPROD")
+        reduce(DataFrame.union, parts), run_ts=params.run_ts, filial=F.col("nomeprocesso"),
+        regra=F.when(pair == VOLUME, F.lit("GMV")).otherwise(F.split_part(pair, F.lit("/"), F.lit(1))),
+        subregra=F.when(pair == VOLUME, F.lit("SR")).otherwise(F.split_part(pair, F.lit("/"), F.lit(2))),
+        descricao=F.col("descricao"), quantidade=F.col("n"), valortotal=total, preco=F.col("takerate"), unidade=F.lit("R$"),
+        base=times(total, F.col("takerate")), period_end="until")
+    return finish(untaxed(lines))
+
+
+def charge_gmv_per_invoice(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Own-site invoices priced by the VNF/SP tier their own value fits; summed per tier."""
+    return commission_lines(t, params, [PER_INVOICE])
+
+
+def charge_gmv_ticket_site(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Own-site sales priced by the TM/SP tier that the branch's average ticket fits."""
+    return commission_lines(t, params, [TICKET_SITE])
+
+
+def charge_gmv_ticket_marketplace(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Marketplace sales priced by the TM/MP tier that the branch's average ticket fits."""
+    return commission_lines(t, params, [TICKET_MARKETPLACE])
+
+
+def charge_gmv_ticket_mf(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """Commission on the channel whose origins ``params.mf_origins`` lists; without any, no line."""
+    return commission_lines(t, params, [TICKET_MF])
+
+
+def charge_gmv_volume(t: CloseInputs, params: CloseParams) -> DataFrame:
+    """The period's positive marketplace total priced by the SR/MP tier it fits."""
+    return commission_lines(t, params, [VOLUME])
 
 
 # --------------------------------------------------------------------------- the close
@@ -761,40 +811,12 @@ CLOSE_CHARGES = (
 def close_lines(t: CloseInputs, params: CloseParams) -> DataFrame:
     """Every charge line of every branch and period, before default filling.
 
-    Shared bases (latest forms, live order totals, ticket totals) are built
-    once and referenced by several charges; Spark reuses their exchanges
-    instead of rescanning.  All taxed charges meet the tax rates in one join.
+    All usage meets the rules in one join and the taxes in another, and all commissions are laid out together.  Each
+    fact table is read once, but invoices twice: to be summed, and for tiers that price single invoices.
     """
-    forms = latest_forms(t.forms, params.periods)
-    orders = live_order_totals(t.storefront_orders, params.periods, params.live_statuses)
-    ticket = ticket_channel_totals(t.erp_invoices, params)
-    open_lines = [
-        charge_storage_peak(t, params, None),
-        charge_handling_by_weight(t, params, None),
-        charge_handling_flat(t, params, None),
-        charge_support_fixed(t, params, None),
-        charge_telesales(t, params, None, orders),
-        charge_support_overtime(t, params, None, forms),
-        charge_platform_fixed(t, params, None),
-        charge_revenue_share(t, params, None, orders),
-        charge_per_seller(t, params, None, orders),
-        charge_product_setup(t, params, None, forms),
-        charge_saturday_shifts(t, params, None, forms),
-        charge_stock_count(t, params, None, forms),
-        charge_reimbursement(t, params, None),
-        charge_reversal(t, params, None, forms),
-    ]
-    commissions = [
-        charge_gmv_per_invoice(t, params),
-        charge_gmv_ticket_site(t, params, ticket),
-        charge_gmv_ticket_marketplace(t, params, ticket),
-        charge_gmv_ticket_mf(t, params, ticket),
-        charge_gmv_volume(t, params),
-    ]
-    # charge_line() and finish() fix the column order, so positional unions
-    # are exact and avoid re-resolving names at every step
-    taxes = branch_tax_rates(t.billing_rules, t.branches)
-    return reduce(DataFrame.union, [finish(taxed(reduce(DataFrame.union, open_lines), taxes)), *commissions])
+    priced = priced_lines(t, params, [*OF_BRANCHES, SHARE, SELLERS, TELESALES, *FIXED, *OF_FORMS])
+    commissions = commission_lines(t, params, [PER_INVOICE, TICKET_SITE, TICKET_MARKETPLACE, TICKET_MF, VOLUME])
+    return finish(taxed(priced, branch_tax_rates(t.billing_rules, t.branches))).union(commissions)
 
 
 def monthly_close(t: CloseInputs, params: CloseParams) -> DataFrame:

@@ -60,7 +60,7 @@ class Periods:
 
     @property
     def high(self) -> dt.datetime:
-        return max(day_end(e) for _, e in self.bounds)
+        return max(max(e, day_end(e)) for _, e in self.bounds)
 
     def frame(self, spark: SparkSession) -> DataFrame:
         rows = [(s, e, day_end(e)) for s, e in self.bounds]
@@ -73,18 +73,20 @@ class Periods:
 
 
 def _period_structs(periods: Periods) -> list[Column]:
-    return [F.struct(ts_lit(s).alias("p_start"), ts_lit(e).alias("p_end"), ts_lit(day_end(e)).alias("p_ticket_end"))
+    return [F.struct(ts_lit(s).alias("p_start"), ts_lit(e).alias("p_end"), ts_lit(day_end(e)).alias("p_ticket_end"),
+                     ts_lit(max(e, day_end(e))).alias("p_last"))
             for s, e in periods.bounds]
 
 
 def attach_periods(df: DataFrame, ts: str, periods: Periods, end: str = "p_end") -> DataFrame:
     """Pair each row with every period whose closed range holds ``ts``.
 
-    The literal prefilter reaches the Parquet scan.  The periods of a row are picked from a literal list, so no join
+    ``end`` names the bound: ``p_end``, ``p_ticket_end`` or ``p_last``, the later of both.  The literal prefilter reaches
+    the Parquet scan.  The periods of a row are picked from a literal list, so no join
     is needed.
     """
     col = F.col(ts)
-    narrowed = df.filter(periods.prefilter(col, ticket=(end == "p_ticket_end")))
+    narrowed = df.filter(periods.prefilter(col, ticket=(end != "p_end")))
     items = _period_structs(periods)
     if len(items) == 1:
         period = items[0]
