@@ -1,72 +1,121 @@
-"""Scores of documents under an n-gram language model of the corpus, with stupid backoff."""
+"""Scores of documents under an n-gram language model of all other documents, with stupid backoff."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import written
+from .storage import hand_over_fewer_rows, written
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)  # any odd number
+_ROWS = 200_000  # n-grams handed back to Spark at a time
+_SALTS = 16  # tasks that may share the texts' uses of one word
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \x09-\x0D]+"), "")
 
 
-def exploded_ngrams(texts: DataFrame, order: int) -> DataFrame:
-    """One row for each word of ``texts(key, text)``: hashes ``g1`` .. ``g<order>`` of the n-grams that end there, and
-    ``p2`` .. of the same n-grams without this last word.
+def text_ngrams(key: int, words: np.ndarray, order: int) -> np.ndarray:
+    """One row for each distinct n-gram of ``order`` words in a text, given the hashes of its words.
 
-    The longer ones are null where the text has too few words before it.
+    Columns: the text's key and how often the n-gram occurs; then for each length ``n`` the hash of the n-gram that ends
+    there, that of the n-gram without its last word, and how often the text holds either.  The first words of a text
+    have a row each.  Where they have too few words before them, hashes are the text's key and numbers zero.
     """
-    hashes = texts.select("key", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    rows = hashes.select("key", F.posexplode("words").alias("at", "word"), "words")
-    back = lambda i: F.get(F.col("words"), F.col("at") - i)
-
-    def gram(n: int, last: int) -> Column:
-        return F.when(F.col("at") >= n - 1 + last, F.xxhash64(F.lit(n), *(back(last + i) for i in range(n))))
+    size = len(words)
+    missing = np.uint64(key & 0xFFFFFFFFFFFFFFFF)
+    gram, count = np.full(size, missing), np.zeros(size, np.int64)
+    columns = []
+    for n in range(1, order + 1):
+        prefix, before = np.full(size, missing), np.zeros(size, np.int64)
+        prefix[1:], before[1:] = gram[:-1], count[:-1]
+        mixed = words.copy() if n == 1 else (prefix ^ prefix >> np.uint64(31)) * _MIX + words
+        mixed ^= mixed >> np.uint64(29)
+        _, first, inverse, counts = np.unique(mixed[n - 1:], return_index=True, return_inverse=True, return_counts=True)
+        gram, count = np.full(size, missing), np.zeros(size, np.int64)
+        gram[n - 1:], count[n - 1:] = mixed[n - 1:], counts[inverse]
+        columns += [gram.view(np.int64), prefix.view(np.int64), count, before]
+    kept = np.concatenate([np.arange(min(order - 1, size)), first + order - 1])
+    times = np.maximum(count, 1)
+    return np.stack([np.full(size, missing).view(np.int64), times, *columns])[:, kept]
+
+
+def document_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """The rows of ``text_ngrams`` for all ``texts(key, text)``: ``key``, ``times``, and for each length ``n`` the columns
+    ``g<n>``, ``p<n>``, ``own<n>`` and ``before<n>``."""
+    names = ["key", "times", *(f"{c}{n}" for n in range(1, order + 1) for c in ("g", "p", "own", "before"))]
+
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in batches:
+            for key, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+                waiting.append(text_ngrams(key, words.values.to_numpy(zero_copy_only=False).view(np.uint64), order))
+                rows += waiting[-1].shape[1]
+                if rows >= _ROWS:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(waiting, axis=1)], names)
+                    waiting, rows = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(waiting, axis=1)], names)
 
-    return rows.select("key", *(gram(n, 0).alias(f"g{n}") for n in range(1, order + 1)),
-                       *(gram(n - 1, 1).alias(f"p{n}") for n in range(2, order + 1)))
+    hashes = texts.select("key", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    return hand_over_fewer_rows(hashes.filter(F.size("words") > 0)).mapInArrow(ngrams, ", ".join(f"{c} long" for c in names))
 
 
-def ngram_scores(ngrams: DataFrame, order: int, min_count: int) -> list[DataFrame]:
-    """For each length a table ``gram, score``: the log relative frequency after the shorter n-gram before the word.
+def ngram_counts(ngrams: DataFrame, order: int) -> list[DataFrame]:
+    """For each length a table ``gram, n, total``: occurrences of the n-gram and of the shorter one before its last word.
 
-    N-grams of two words and more are listed if the corpus holds them ``min_count`` times.
+    The table of single words has no ``total``.  N-grams that occur once are counted but not listed: no text
+    but their own has them.
     """
     counted = []
     for n in range(1, order + 1):
-        shorter = [F.first(f"p{n}").alias("prefix")] if n > 1 else []
-        counted.append(written(ngrams.filter(f"g{n} is not null").groupBy(F.col(f"g{n}").alias("gram"))
-                               .agg(F.count("*").alias("n"), *shorter).filter(F.col("n") >= (min_count if n > 1 else 1)),
-                               f"counts-{n}"))
-    total = counted[0].agg(F.sum("n")).first()[0] or 1
-    tables = [counted[0].select("gram", F.log(F.col("n") / total).alias("score"))]
-    for longer, prefix in zip(counted[1:], counted):
-        prefix = prefix.select(F.col("gram").alias("prefix"), F.col("n").alias("times"))
-        tables.append(longer.join(prefix, "prefix").select("gram", F.log(F.col("n") / F.col("times")).alias("score")))
+        prefix = [F.first(f"p{n}").alias("prefix")] if n > 1 else []
+        counted.append(written(ngrams.filter(f"own{n} > 0").groupBy(F.col(f"g{n}").alias("gram"))
+                               .agg(F.sum("times").alias("n"), *prefix).filter("n > 1"), f"counts-{n}"))
+    tables = [counted[0]]
+    for longer, shorter in zip(counted[1:], counted):
+        tables.append(longer.join(shorter.select(F.col("gram").alias("prefix"), F.col("n").alias("total")), "prefix")
+                      .select("gram", "n", "total"))
     return tables
 
 
-def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, min_count: int = 2) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """Return ``doc_id``, ``n_words``, ``score`` and ``mean_score`` for every row of ``docs``.
 
-    ``score`` sums, over all words of a text, the log relative frequency of the longest listed n-gram that ends there,
-    less ``log(1 / backoff)`` for each word that had to be left off.  N-grams are counted over all texts and listed from
-    ``min_count`` occurrences on, so a text's own unique phrases don't predict themselves.  Words are runs of characters
-    other than ASCII white space, in lower case.  Null and blank texts have no words and null scores; repeated rows
-    count as often as they occur and get equal scores; other columns are ignored.
+    ``score`` sums, over all words of a text, the log relative frequency of the longest n-gram ending there that another
+    row's text has too, less ``log(1 / backoff)`` for each word that had to be left off.  Frequencies are those of all
+    rows without the scored one, so a text doesn't predict itself; only the number of all words includes it, and a word
+    that no other text has counts as seen once.  Words are runs of characters other than ASCII white space, in lower
+    case.  Null and blank texts have no words and null scores; repeated rows are texts of their own and get equal
+    scores; other columns are ignored.
 
-    Counts are tables partitioned by the n-grams' hashes and combined before the shuffle.  The words of the texts are
-    joined to the table of each length in turn, and scores are summed for each document.
+    Each text sends one row for each of its distinct n-grams.  Counts are tables partitioned by the n-grams' hashes and
+    combined before the shuffle.  The rows are joined to the table of each length in turn, and scores are summed for
+    each document.  Rows that have their score carry their document's hash as next key, which spreads them evenly.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    ngrams = exploded_ngrams(docs, order)
-    tables = ngram_scores(ngrams, order, min_count)
-    words = ngrams.select("key", *(f"g{n}" for n in range(1, order + 1)), F.lit(None).cast("double").alias("score"))
-    for n in range(order, 0, -1):
-        table = tables[n - 1].select(F.col("gram").alias(f"g{n}"), (F.col("score") + (order - n) * F.log(F.lit(backoff))).alias("next"))
-        words = (words.join(table, f"g{n}", "left").withColumn("score", F.coalesce("score", "next")).drop(f"g{n}", "next"))
-    total = words.groupBy("key").agg(F.avg("score").alias("mean_score"))
-    return (docs.select("doc_id", "key", F.size(_words(F.col("text"))).cast("long").alias("n_words")).join(total, "key", "left")
+    all_words = docs.agg(F.sum(F.size(_words(F.col("text"))))).first()[0] or 1
+    ngrams = document_ngrams(docs, order)
+    tables = ngram_counts(ngrams, order)
+    words = ngrams.select("key", "times", F.lit(None).cast("double").alias("score"),
+                          *(f"{c}{n}" for n in range(1, order + 1) for c in ("g", "own", "before")))
+    for n in range(order, 1, -1):
+        others = F.col("n") - F.col(f"own{n}")
+        found = F.when(others > 0, F.log(others / (F.col("total") - F.col(f"before{n}"))) + (order - n) * F.log(F.lit(backoff)))
+        shorter = [f"{c}{i}" for i in range(1, n) for c in ("g", "own", "before")]
+        words = (words.join(tables[n - 1].withColumnRenamed("gram", f"g{n}"), f"g{n}", "left")
+                 .select("key", "times", F.coalesce("score", found).alias("score"), *shorter))
+        words = words.withColumns({c: F.when(F.col("score").isNull(), F.col(c)).otherwise(F.col("key") if c[0] == "g" else F.lit(0))
+                                   for c in shorter})
+    single = tables[0].select(F.col("gram").alias("g1"), "n", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+    seen = F.greatest(F.coalesce(F.col("n") - F.col("own1"), F.lit(0)), F.lit(1))
+    words = words.withColumn("salt", F.pmod("key", F.lit(_SALTS)).cast("int")).join(single, ["g1", "salt"], "left")
+    score = F.coalesce("score", F.log(seen / F.lit(all_words)) + (order - 1) * F.log(F.lit(backoff)))
+    means = words.groupBy("key").agg((F.sum(score * F.col("times")) / F.sum("times")).alias("mean_score"))
+    return (docs.select("doc_id", "key", F.size(_words(F.col("text"))).cast("long").alias("n_words")).join(means, "key", "left")
             .select("doc_id", "n_words", (F.col("mean_score") * F.col("n_words")).alias("score"), "mean_score"))

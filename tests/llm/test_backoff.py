@@ -3,30 +3,50 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
+import pytest
+
 from tessera.llm.backoff import backoff_scores
 
 
-def expected(texts: list[str | None], order: int, backoff: float, least: int) -> list[float | None]:
+def expected(texts: list[str | None], order: int, backoff: float) -> list[float | None]:
     words = [(t or "").lower().split() for t in texts]
-    counts = Counter(tuple(w[i:i + n]) for w in words for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    counts = [Counter(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1)) for w in words]
+    every = sum(counts, Counter())
     total = sum(map(len, words))
 
-    def score(w: list[str], at: int) -> float:
-        for n in range(min(order, at + 1), 0, -1):
+    def score(w: list[str], own: Counter, at: int) -> float:
+        for n in range(min(order, at + 1), 1, -1):
             gram = tuple(w[at - n + 1:at + 1])
-            if n == 1 or counts[gram] >= least:
-                return math.log(counts[gram] / (counts[gram[:-1]] if n > 1 else total)) + (order - n) * math.log(backoff)
+            if every[gram] > own[gram]:
+                return math.log((every[gram] - own[gram]) / (every[gram[:-1]] - own[gram[:-1]])) + (order - n) * math.log(backoff)
+        word = (w[at],)
+        return math.log(max(1, every[word] - own[word]) / total) + (order - 1) * math.log(backoff)
+
+    return [sum(score(w, own, i) for i in range(len(w))) if w else None for w, own in zip(words, counts)]
+
 
-    return [sum(score(w, i) for i in range(len(w))) if w else None for w in words]
+TEXTS = ["The cat sat on the mat", "the cat ran", "the  cat\tsat\nhere", None, "", "on the mat on the mat", "x", "x", "only here only here"]
 
 
-def test_scores_equal_a_plain_computation(spark):
-    texts = ["The cat sat on the mat", "the cat ran", "the  cat\tsat\nhere", None, "", "on the mat on the mat", "x", "x"]
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_a_plain_computation(spark, order):
+    rng = random.Random(5)
+    texts = [*TEXTS, *(" ".join(rng.choices("abcdefgh", [9, 5, 3, 2, 1, 1, 1, 1], k=rng.randrange(40))) for _ in range(40)),
+             " ".join(rng.choices("abcdefgh", k=30_000))]
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "doc_id long, text string, score double")
-    got = {r.doc_id: r for r in backoff_scores(docs, order=3).collect()}
-    for i, want in enumerate(expected(texts, 3, 0.4, 2)):
-        assert got[i].score == want or abs(got[i].score - want) < 1e-9
+    got = {r.doc_id: r for r in backoff_scores(docs, order=order).collect()}
+    assert len(got) == len(texts)
+    for i, want in enumerate(expected(texts, order, 0.4)):
+        assert got[i].score == want or math.isclose(got[i].score, want, rel_tol=1e-9)
         assert got[i].n_words == len((texts[i] or "").split())
+
+
+def test_repeated_rows_and_an_empty_table(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b")], "doc_id long, text string")
+    rows = backoff_scores(docs).collect()
+    assert len(rows) == 3
+    assert len({r.score for r in rows if r.doc_id == 1}) == 1
     assert backoff_scores(docs.limit(0)).count() == 0
