@@ -104,7 +104,7 @@ def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stupid-backoff score of every document under trigram counts of the whole corpus."""
+    """Stupid-backoff score of every document under the trigram counts of all other documents."""
     return backoff_scores(read_table(spark, sf_dir, "documents"), order=3)
 
 
