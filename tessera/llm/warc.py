@@ -42,7 +42,7 @@ def _record(page_id, url, html: bytes, digest: str, refers_to, date: str) -> byt
     return packer.compress(head + block + b"\r\n\r\n") + packer.flush()
 
 
-def write_warc(pages: DataFrame, folder: str) -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, common: int = 10_000) -> DataFrame:
     """Write a record for every row of ``pages(page_id, url, html)`` below ``folder``; return ``path, bytes, records``.
 
     Of rows with equal payloads (UTF-8 html; null counts as empty), those with the largest ``page_id`` are responses
@@ -50,6 +50,9 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
     path that every executor reaches.  A retried task writes a new file, and only files of finished tasks are in the
     returned table, which is checkpointed.  Spaces and control characters in URLs are percent-encoded.  Other
     columns are ignored; an empty table gives no file.
+
+    Payloads that more than one in ``common`` rows hold are fewer than ``common``, so their digests are broadcast and the
+    rows spread evenly; the others meet their digest in a join.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -71,11 +74,16 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
 
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    newest = pages.select(F.sha1(F.coalesce(F.col("html").cast("binary"), F.lit(b""))).alias("digest"), "page_id")
-    newest = newest.groupBy("digest").agg(F.max("page_id").alias("newest"))
-    refers = F.when(~F.col("page_id").eqNullSafe(F.col("newest")), F.col("newest"))
-    return (rows.join(newest, "digest").select(
-        F.col("page_id").cast("string"), "url", "payload", "digest", refers.cast("string").alias("refers_to"))
+    payloads = rows.groupBy("digest").agg(F.max("page_id").alias("newest"), F.count("*").alias("n")).checkpoint()
+    often = F.col("n") * common > (payloads.agg(F.sum("n")).first()[0] or 0)
+    many = payloads.filter(often).select("digest", F.struct("newest").alias("many"))
+    few = payloads.filter(~often).select(F.col("digest").alias("key"), F.col("newest").alias("few"))
+    spread = F.hex(F.xxhash64("page_id", "url"))  # shorter than a digest, so it equals none
+    rows = rows.join(F.broadcast(many), "digest", "left")
+    rows = rows.withColumn("key", F.when(F.col("many").isNull(), F.col("digest")).otherwise(spread)).join(few, "key", "left")
+    newest = F.when(F.col("many").isNull(), F.col("few")).otherwise(F.col("many.newest"))
+    refers = F.when(~F.col("page_id").eqNullSafe(newest), newest)
+    return (rows.select(F.col("page_id").cast("string"), "url", "payload", "digest", refers.cast("string").alias("refers_to"))
             .mapInPandas(write, "path string, bytes long, records long").checkpoint())
 
 

@@ -102,7 +102,7 @@ def test_archives_read_back_in_small_ranges(spark):
     html = ["<p>a</p>", "<p>a</p>", None, "", "é\r\n\r\nWARC/1.1" * 50, "x" * 100_000, "<p>a</p>", "z\x1f"]
     rows = [(2**60 + i, f"http://x/{i} \n", h, 1) for i, h in enumerate(html)] + [(None, None, "alone", 1), (None, None, "z\x1f", 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, payload int").repartition(3)
-    files = write_warc(pages, shared_path(spark, "archive"))
+    archives = [write_warc(pages, shared_path(spark, "archive"), common) for common in (10_000, 4, 1)]  # all, one and no payload
     want = set()
     for page, _, h, _ in rows:
         body = (h or "").encode()
@@ -110,7 +110,7 @@ def test_archives_read_back_in_small_ranges(spark):
         refers = newest if page != newest else None
         want.add((page, "revisit" if refers else "response", refers, base64.b32encode(hashlib.sha1(body).digest()).decode(),
                   len(body), None if refers else body))
-    for split in (64 << 20, 100):
+    for files, split in zip([archives[0], *archives], (64 << 20, 100, 100, 100)):
         got = read_warc(files, split=split, block=64).collect()
         assert len(got) == len(rows)
         assert {(r.page_id, r.record_type, r.refers_to, r.payload_digest, r.payload_bytes,
