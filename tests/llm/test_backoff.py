@@ -6,9 +6,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tessera.llm.backoff import backoff_scores
+from tessera.llm.backoff import backoff_scores, count_block, pack_texts
 
 
 def expected(texts: list[str | None], order: int, backoff: float) -> list[float | None]:
@@ -50,3 +52,20 @@ def test_repeated_rows_and_an_empty_table(spark):
     assert len(rows) == 3
     assert len({r.score for r in rows if r.doc_id == 1}) == 1
     assert backoff_scores(docs.limit(0)).count() == 0
+
+
+def test_texts_in_many_small_blocks(spark):
+    rng = random.Random(6)
+    texts = [*TEXTS, *(" ".join(rng.choices("abcdefgh", k=rng.randrange(60))) for _ in range(60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    got = {r.doc_id: r.score for r in backoff_scores(docs, block_words=100).collect()}
+    assert got == {i: want if want is None else pytest.approx(want) for i, want in enumerate(expected(texts, 3, 0.4))}
+
+
+def test_few_bytes_are_sent_for_each_word():
+    words = np.random.default_rng(1).zipf(1.3, 300_000).astype(np.int64) * 0x5851F42D4C957F2D  # made-up hashes of words
+    texts = pa.RecordBatch.from_pydict({"row": range(600), "doc_id": range(600), "words": words.reshape(600, 500).tolist()})
+    block, = pack_texts(iter([texts]), 1_000_000)
+    sent = count_block(block.to_pylist()[0], 3, 4)
+    assert len(sent) == 4
+    assert block.nbytes + sent.nbytes < 15 * len(words)
