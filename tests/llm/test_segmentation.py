@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from tessera.llm import segmentation
 from tessera.llm.lattice import SPACE, Lattice, split_words
 from tessera.llm.segmentation import decode_segmentations, draw_paths, load_pieces, sample_segmentations
 
@@ -62,6 +63,36 @@ def test_runs_of_blanks_use_their_pieces():
             assert all(pieces.decode(lattice.ids(path)) == text for path, *_ in search.results())
 
 
+def test_added_words_have_the_same_paths():
+    words = ["the", "", "straße", "a\tb", "of"]
+    whole, grown = Lattice(words, load_pieces(MODEL)), Lattice(words[:2], load_pieces(MODEL))
+    for more in (words[2:4], [], words[4:]):
+        grown.extend(more)
+    for a, b in zip(whole.first, grown.first, strict=True):
+        one, two = ({tuple(lattice.ids(np.array(path)).tolist()): p for path, p in all_paths(lattice, node).items()}
+                    for lattice, node in ((whole, a), (grown, b)))
+        assert one == pytest.approx(two)
+
+
+def test_later_paths_are_sought_in_whole_texts(monkeypatch):
+    lattice = Lattice(["the", "of", "1", "theatre"], load_pieces(MODEL, 3.0))
+    texts = [np.arange(n) % 4 for n in (1, 5, 700, 3000)] * 10
+
+    def drawn(edges: int) -> list:
+        monkeypatch.setattr(segmentation._leave_paths, "__defaults__", (edges,))
+        searches = draw_paths(lattice, texts, [np.uint64(k) for k in range(len(texts))], 4)
+        return [(path.tolist(), p, pytest.approx(q)) for s in searches for path, p, q in s.results()]
+
+    assert drawn(1) == drawn(100_000)
+
+
+def test_draws_do_not_depend_on_batches(spark):
+    docs = spark.createDataFrame([(i, f"the theatre of\n{i} {'word ' * i}") for i in range(40)], "doc_id long, text string")
+    one, two = (sorted(map(str, sample_segmentations(docs, MODEL, **sizes).select("doc_id", "sample", "ids").collect()))
+                for sizes in ({}, {"batch_words": 7, "kept_edges": 50}))
+    assert one == two
+
+
 def test_round_trip(spark):
     texts = ["The  theatre\nof\tthe straße — 日本 \U0001f600 ", " x", "", None, "▁ ▁a", "a" * 3000, "same", "same", "\x00",
              "  if x:\n    return  1   ", "   "]
